@@ -1,0 +1,56 @@
+"""Bounded-memory summaries for very large fleets.
+
+``heavy_hitters`` is the mergeable Misra-Gries frequent-items summary
+(Agarwal et al., "Mergeable Summaries", PODS 2012).  Each Spark partition
+keeps at most ``k`` counters while it streams its rows in Arrow batches; the
+per-partition summaries are merged by summing counts per item.  A partition
+of ``n_p`` rows undercounts any item by at most ``n_p / (k + 1)``, so every
+merged estimate undercounts the true count by at most ``N / (k + 1)`` for
+``N`` rows in total, whatever the partitioning.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep the ``k`` largest counters after subtracting the (k+1)-th largest."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def _partition_summary(k: int, column: str):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            counts = batch[column].value_counts()
+            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64")})
+        out["rows"] = 0
+        marker = pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})
+        yield pd.concat([out, marker], ignore_index=True)
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
+    """item, estimate (a lower bound within N/(k+1) of the true count) and
+    n (all rows), for the items kept by the merged summary."""
+    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _partition_summary(k, column), "item string, count long, rows long"
+    )
+    merged = parts.groupBy("item").agg(F.sum("count").alias("estimate"), F.sum("rows").alias("rows"))
+    # The merged table has at most k rows per partition; its row total is
+    # attached with a window over that small table.
+    with_n = merged.withColumn("n", F.sum("rows").over(Window.partitionBy()))
+    return with_n.where(F.col("item").isNotNull()).select("item", "estimate", "n")

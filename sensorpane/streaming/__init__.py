@@ -1,0 +1,27 @@
+"""Structured Streaming forms of the jobs."""
+
+from sensorpane.streaming.jobs import (
+    avg_messages_stream,
+    device_last_reading,
+    invalid_payload_stream,
+    landing_ingest_stream,
+    late_dead_letters,
+    raw_audit_stream,
+    record_count_stream,
+    start_window_stats,
+    window_stats_resume,
+    window_stats_stream,
+)
+
+__all__ = [
+    "avg_messages_stream",
+    "device_last_reading",
+    "invalid_payload_stream",
+    "landing_ingest_stream",
+    "late_dead_letters",
+    "raw_audit_stream",
+    "record_count_stream",
+    "start_window_stats",
+    "window_stats_resume",
+    "window_stats_stream",
+]
