@@ -71,12 +71,21 @@ def flag_late_stream(
     offset and timestamp; ``carry`` names further columns to keep."""
     sizes = sorted({int(n) for n in sizes})
     grace_us = int(round(grace_seconds * MICROS_PER_SECOND))
-    keep = ["topic", "partition", "offset", "ts_us"] + [c for c in (carry or []) if c not in ("topic", "partition", "offset")]
+    extra = [c for c in (carry or []) if c not in ("topic", "partition", "offset")]
+    # pandas-to-Arrow conversion turns NaN into null, so NaN doubles travel
+    # as a flag beside the value and are restored afterwards.
+    doubles = [c for c in extra if records.schema[c].dataType.simpleString() == "double"]
     prepared = records.withColumn("ts_us", F.unix_micros("timestamp"))
+    for c in doubles:
+        prepared = prepared.withColumn(f"__nan_{c}", F.coalesce(F.isnan(c), F.lit(False)))
+    keep = ["topic", "partition", "offset", "ts_us"] + extra + [f"__nan_{c}" for c in doubles]
     schema = ", ".join(f"`{c}` {_spark_type(prepared, c)}" for c in keep) + ", " + _LATENESS_FIELDS
     flagged = prepared.select(*keep).groupBy("topic", "partition").applyInPandasWithState(
         _late_flags(sizes, grace_us, keep), schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    for c in doubles:
+        flagged = flagged.withColumn(c, F.when(F.col(f"__nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)))
+    flagged = flagged.drop(*[f"__nan_{c}" for c in doubles])
     return (
         flagged.withColumn("timestamp", F.timestamp_micros("ts_us"))
         .withColumn("window_start", F.timestamp_micros("window_start_us"))
