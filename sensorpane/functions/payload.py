@@ -70,10 +70,9 @@ def enable_last_duplicate_wins(df: DataFrame) -> None:
     df.sparkSession.conf.set(_DUPLICATE_KEYS_CONF, "true")
 
 
-def _metric_from_variant(field: str) -> str:
-    """SQL for a metric coerced from the variant column named ``field``."""
-    kind = f"schema_of_variant({field})"
-    text = f"regexp_replace(variant_get({field}, '$', 'string'), {_lit(_TRIM)}, '')"
+def _metric_sql(field: str, kind: str, text: str) -> str:
+    """SQL for a metric from the variant ``field``, its type name ``kind``
+    and its trimmed text ``text`` (null unless a string)."""
     numeric = " OR ".join([f"{kind} = '{t}'" for t in _NUMERIC_TYPES] + [f"{kind} LIKE 'DECIMAL%'"])
     return (
         f"CASE WHEN {field} IS NULL THEN NULL "
@@ -88,8 +87,7 @@ def _metric_from_variant(field: str) -> str:
     )
 
 
-def _time_from_variant(field: str) -> str:
-    kind = f"schema_of_variant({field})"
+def _time_sql(field: str, kind: str) -> str:
     return (
         f"CASE WHEN {field} IS NULL THEN NULL "
         f"WHEN {kind} = 'VOID' THEN 'null' "
@@ -105,38 +103,56 @@ def with_readings(df: DataFrame, value: str = "value", reason: bool = False) ->
     ``null_value`` for a null value, ``missing_field`` for a JSON object
     lacking a required name and ``not_object`` for anything else.
 
-    The payload is parsed once per row: the parse and the field lookups are
-    separate projections, which Catalyst keeps apart because the parse is
-    referenced several times.  Callers should mask with ``valid`` rather than
-    filter on it right away -- a filter pushed below the projection would
-    parse the payload a second time.
+    The payload is parsed once per row.  Each stage -- the parse, the field
+    lookups with their type names and trimmed text, the coercion -- is its own
+    projection, which Catalyst keeps apart because its outputs are used
+    several times; so no expression is evaluated twice.  Callers should
+    mask with ``valid`` rather than filter on parsed columns: a filter is
+    pushed below these projections and would parse the payload again.
     """
     enable_last_duplicate_wins(df)
     v = "__payload"
-    f = {name: f"__f_{i}" for i, name in enumerate(REQUIRED_FIELDS)}
-    parsed = df.withColumn(v, F.expr(f"try_parse_json(`{value}`)"))
-    parsed = parsed.select(
+    fields = {name: f"__f{i}" for i, name in enumerate(REQUIRED_FIELDS)}
+    step = df.withColumn(v, F.expr(f"try_parse_json(`{value}`)"))
+    step = step.select(
+        "*", *[F.expr(f"try_variant_get({v}, '$[\"{name}\"]')").alias(col) for name, col in fields.items()]
+    )
+    step = step.select(
         "*",
-        *[F.expr(f"try_variant_get({v}, '$[\"{name}\"]')").alias(col) for name, col in f.items()],
+        F.expr(" AND ".join(f"{c} IS NOT NULL" for c in fields.values())).alias("valid"),
+        *[F.expr(f"schema_of_variant({c})").alias(f"{c}_kind") for c in fields.values()],
     )
-    present = " AND ".join(f"{col} IS NOT NULL" for col in f.values())
-    out = parsed.select(
-        *[c for c in df.columns],
-        F.expr(present).alias("valid"),
+    step = step.select(
+        "*",
+        *[
+            F.expr(
+                f"IF({c}_kind = 'STRING', regexp_replace(variant_get({c}, '$', 'string'), {_lit(_TRIM)}, ''), NULL)"
+            ).alias(f"{c}_text")
+            for name, c in fields.items()
+            if name != READING_TIME
+        ],
+    )
+    out = step.select(
+        *df.columns,
+        "valid",
         *[
-            F.expr(f"IF({present}, {_metric_from_variant(f[src])}, NULL)").alias(out)
-            for out, src in METRIC_OUTPUTS.items()
+            F.expr(
+                f"IF(valid, {_metric_sql(fields[src], fields[src] + '_kind', fields[src] + '_text')}, NULL)"
+            ).alias(name)
+            for name, src in METRIC_OUTPUTS.items()
         ],
-        F.expr(f"IF({present}, {_time_from_variant(f[READING_TIME])}, NULL)").alias("reading_time"),
-        *([_reason_sql(value, v, present).alias("reason")] if reason else []),
+        F.expr(f"IF(valid, {_time_sql(fields[READING_TIME], fields[READING_TIME] + '_kind')}, NULL)").alias(
+            "reading_time"
+        ),
+        *([_reason_sql(value, v).alias("reason")] if reason else []),
     )
     return out
 
 
-def _reason_sql(value: str, variant: str, present: str) -> Column:
+def _reason_sql(value: str, variant: str) -> Column:
     return F.expr(
         f"CASE WHEN `{value}` IS NULL THEN '{NULL_VALUE}' "
-        f"WHEN {present} THEN NULL "
+        f"WHEN valid THEN NULL "
         f"WHEN coalesce(schema_of_variant({variant}) LIKE 'OBJECT%', false) THEN '{MISSING_FIELD}' "
         f"ELSE '{NOT_OBJECT}' END"
     )

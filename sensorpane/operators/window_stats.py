@@ -34,28 +34,29 @@ RESULT_COLUMNS = [*WINDOW_KEYS, *STAT_COLUMNS]
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
-    """One row per topic record: repaired ``key``, raw ``raw_key``, topic,
-    partition, offset, timestamp and the parsed reading columns.
+    """One row per topic record: repaired ``key``, topic, partition, offset,
+    timestamp and the parsed reading columns.
 
     The payload is parsed before copies are removed, so only the narrow
     parsed row (not the payload text) travels through the de-duplicating
-    shuffle.
+    shuffle.  Copies are equal in every column, so grouping by the record id
+    (plus columns that follow from it) and taking ``max`` of the parsed
+    values is exact.  Keeping validity and metrics as aggregate results --
+    not grouping keys -- also stops later filters on them from being pushed
+    below the aggregate, where they would re-parse the payload.
     """
     parsed = with_readings(records.select("key", "value", "topic", "partition", "offset", "timestamp"))
-    return (
-        parsed.select(
-            device_key("key").alias("key"),
-            "topic",
-            "partition",
-            "offset",
-            "timestamp",
-            "valid",
-            "temperature",
-            "humidity",
-            "heat_index",
-            "reading_time",
-        )
-        .distinct()
+    deduped = parsed.groupBy(
+        device_key("key").alias("key"), "topic", "partition", "offset", "timestamp", "reading_time"
+    ).agg(
+        F.max("valid").alias("valid"),
+        F.max("temperature").alias("temperature"),
+        F.max("humidity").alias("humidity"),
+        F.max("heat_index").alias("heat_index"),
+    )
+    return deduped.select(
+        "key", "topic", "partition", "offset", "timestamp", "valid", "temperature", "humidity", "heat_index",
+        "reading_time",
     )
 
 

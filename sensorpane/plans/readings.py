@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorpane.functions.keys import device_key
 from sensorpane.functions.payload import with_payload_shape, with_readings
 from sensorpane.functions.time import hour_start
+from sensorpane.operators.window_stats import parsed_records
 from sensorpane.sources.records import read_raw, unique_records
 
 READING_OUTPUT = [
@@ -115,8 +116,7 @@ def out_of_range_readings(
 ) -> DataFrame:
     """Valid readings whose temperature or humidity is outside its physical
     range (bounds included as valid) or not finite."""
-    raw = read_raw(spark, data_dir).select("topic", "partition", "offset", "key", "value", "timestamp")
-    parsed = unique_records(with_readings(raw), "key", "timestamp", "valid", "temperature", "humidity")
+    parsed = parsed_records(read_raw(spark, data_dir))
 
     def bad(col: str, lo: float, hi: float):
         c = F.col(col)
@@ -126,7 +126,7 @@ def out_of_range_readings(
         "topic",
         "partition",
         "offset",
-        device_key("key").alias("device"),
+        F.col("key").alias("device"),
         "timestamp",
         "temperature",
         "humidity",

@@ -80,9 +80,23 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str)
     return check_schema(spark.read.parquet(path), schema, what)
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parquet is split by row group, so a small landing written as one large
+    row group is read by one task.  Such inputs are spread round-robin over
+    twice the default parallelism before the per-row parsing; a large landing
+    already has many more splits and is left as it is.
+    """
+    target = 2 * df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Landed topic records: key, value, topic, partition, offset, timestamp."""
-    return read_table(spark, path, RECORD_SCHEMA, path)
+    return spread_input(read_table(spark, path, RECORD_SCHEMA, path))
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
