@@ -182,4 +182,6 @@ def running_window_stats(admitted: DataFrame, block_offsets: int = DEFAULT_BLOCK
         F.coalesce("__pfirst", "__rfirst").alias("startTime"),
         F.coalesce("__rlast", "__plast").alias("endTime"),
     )
-    return _with_means(out).select("partition", "offset", *RESULT_COLUMNS)
+    return _with_means(out).select(
+        "partition", "offset", "window_minutes", "key", "window_start", "window_end", *STAT_COLUMNS
+    )
