@@ -14,7 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorpane.operators.planning import broadcast_if_small
 from sensorpane.sources.records import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA, check_schema
+from sensorpane.storage import materialize
 
 
 def clean_records(records: DataFrame) -> DataFrame:
@@ -25,10 +27,22 @@ def clean_records(records: DataFrame) -> DataFrame:
 def new_records(landing: DataFrame, table: DataFrame) -> DataFrame:
     """Distinct records of ``landing`` whose id is not yet in ``table``.
 
-    The anti join reads only the id columns of the table.
+    The anti join reads only the id columns of the table, and only the tail
+    of each topic partition from the landing's first offset on: a landing
+    continues its partitions, so older table rows cannot match.  The
+    per-partition first offsets are a small table, broadcast after a size
+    check.
     """
-    ids = table.select(*RECORD_ID)
-    return clean_records(landing).join(ids, RECORD_ID, "left_anti")
+    fresh = clean_records(landing)
+    starts = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("__from"))
+    starts = broadcast_if_small(materialize(starts))
+    ids = (
+        table.select(*RECORD_ID)
+        .join(starts, ["topic", "partition"])
+        .where(F.col("offset") >= F.col("__from"))
+        .select(*RECORD_ID)
+    )
+    return fresh.join(ids, RECORD_ID, "left_anti")
 
 
 def merge_conflicts(landing: DataFrame, table: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Default cap for broadcasting a planning table, in rows.  Planning tables
-# have a few narrow columns (well under 64 bytes a row), so this keeps a
-# broadcast below a few tens of megabytes.
-DEFAULT_BROADCAST_ROWS = 500_000
+# have a few narrow columns (under 64 bytes a row), so this keeps a broadcast
+# below about 256 MB; bigger tables are joined by shuffle instead.
+DEFAULT_BROADCAST_ROWS = 4_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,7 +50,5 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
         _partition_summary(k, column), "item string, count long, rows long"
     )
     merged = parts.groupBy("item").agg(F.sum("count").alias("estimate"), F.sum("rows").alias("rows"))
-    # The merged table has at most k rows per partition; its row total is
-    # attached with a window over that small table.
-    with_n = merged.withColumn("n", F.sum("rows").over(Window.partitionBy()))
-    return with_n.where(F.col("item").isNotNull()).select("item", "estimate", "n")
+    n = merged.select(F.sum("rows")).scalar()
+    return merged.where(F.col("item").isNotNull()).select("item", "estimate", n.alias("n"))

@@ -269,12 +269,12 @@ def device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_keys_by_records(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` devices by record count, with their share of all records."""
     counts = device_counts(spark, data_dir)
-    # The per-device table is small; its total is a window over all of it.
-    with_total = counts.withColumn("__total", F.sum("records").over(Window.partitionBy()))
-    best = with_total.orderBy(F.col("records").desc(), F.col("device").asc()).limit(int(top))
+    total = counts.select(F.sum("records")).scalar()
+    # A distributed top-k; only the ``top`` rows are ranked in one task.
+    best = counts.orderBy(F.col("records").desc(), F.col("device").asc()).limit(int(top))
     rank = F.row_number().over(Window.orderBy(F.col("records").desc(), F.col("device").asc()))
     return best.select(
-        rank.cast("int").alias("rank"), "device", "records", (F.col("records") / F.col("__total")).alias("share")
+        rank.cast("int").alias("rank"), "device", "records", (F.col("records") / total).alias("share")
     )
 
 
@@ -352,10 +352,10 @@ def stale_devices(spark: SparkSession, data_dir: str, quiet_minutes: float = 15)
         F.max("timestamp").alias("last_seen")
     )
     # The newest record overall is the newest of the per-device maxima.
-    with_newest = last.withColumn("__newest", F.max("last_seen").over(Window.partitionBy()))
+    newest = last.select(F.max("last_seen")).scalar()
     quiet_us = int(round(quiet_minutes * MICROS_PER_MINUTE))
-    stale = with_newest.where(micros("last_seen") < micros("__newest") - F.lit(quiet_us))
-    return stale.select("device", "last_seen", seconds_between("__newest", "last_seen").alias("silent_seconds"))
+    stale = last.where(micros("last_seen") < micros(newest) - F.lit(quiet_us))
+    return stale.select("device", "last_seen", seconds_between(newest, "last_seen").alias("silent_seconds"))
 
 
 def device_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
