@@ -102,23 +102,32 @@ def _with_means(df: DataFrame) -> DataFrame:
     return df
 
 
-def window_stats(admitted: DataFrame) -> DataFrame:
+def window_stats(admitted: DataFrame, times: bool = True) -> DataFrame:
     """Aggregate admitted readings into one statistics row per key and window.
 
     One aggregation with map-side partial aggregation: a hot device only
-    contributes one partial row per task and window.
+    contributes one partial row per task and window.  The first and last
+    reading times keep a string in the aggregation buffer, which makes the
+    aggregate sort-based; with ``times=False`` they are left out (null) and
+    the aggregate is hash-based, for callers that only need counts and means.
     """
     valid = F.col("valid")
     sums = [
         F.sum(F.when(valid, F.col(metric)).otherwise(F.lit(0.0))).alias(name)
         for name, metric in SUM_COLUMNS.items()
     ]
-    stats = admitted.groupBy(*WINDOW_KEYS).agg(
-        F.count_if(valid).alias("count"),
-        *sums,
-        F.min_by("reading_time", _arrival()).alias("startTime"),
-        F.max_by("reading_time", _arrival()).alias("endTime"),
-    )
+    if times:
+        first_last = [
+            F.min_by("reading_time", _arrival()).alias("startTime"),
+            F.max_by("reading_time", _arrival()).alias("endTime"),
+        ]
+    else:
+        first_last = []
+    stats = admitted.groupBy(*WINDOW_KEYS).agg(F.count_if(valid).alias("count"), *sums, *first_last)
+    if not times:
+        stats = stats.withColumn("startTime", F.lit(None).cast("string")).withColumn(
+            "endTime", F.lit(None).cast("string")
+        )
     return _with_means(stats).select(*RESULT_COLUMNS)
 
 

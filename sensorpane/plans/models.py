@@ -125,7 +125,7 @@ def device_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed
 def forecast_table(spark: SparkSession, data_dir: str, lags: int = 3) -> DataFrame:
     """Per device and non-empty 1-minute window: the average temperature and
     the averages of the ``lags`` previous non-empty windows."""
-    stats = window_stats(admitted_readings(read_raw(spark, data_dir), (1,)))
+    stats = window_stats(admitted_readings(read_raw(spark, data_dir), (1,)), times=False)
     finite = ~F.isnan("avgTemperature") & (F.abs(F.col("avgTemperature")) < F.lit(float("inf")))
     rows = stats.where((F.col("count") > 0) & finite).select("key", "window_start", "avgTemperature")
     w = Window.partitionBy("key").orderBy("window_start")

@@ -193,7 +193,7 @@ def routed_window_stats(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def resolution_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """2-minute windows whose valid count differs from their two 1-minute halves."""
-    stats = window_stats(admitted_readings(_records(spark, data_dir), (1, 2)))
+    stats = window_stats(admitted_readings(_records(spark, data_dir), (1, 2)), times=False)
     two_us = 2 * MICROS_PER_MINUTE
     aligned = F.timestamp_micros(micros("window_start") - F.pmod(micros("window_start"), F.lit(two_us)))
     return (
@@ -212,7 +212,7 @@ def resolution_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_avg_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each device's 1-minute average temperature from its previous
     non-empty window."""
-    stats = window_stats(admitted_readings(_records(spark, data_dir), (1,))).where(F.col("count") > 0)
+    stats = window_stats(admitted_readings(_records(spark, data_dir), (1,)), times=False).where(F.col("count") > 0)
     w = Window.partitionBy("key").orderBy("window_start")
     prev = stats.select(
         "key",
@@ -236,7 +236,7 @@ def window_avg_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_zscore_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """1-minute windows whose average temperature is more than ``threshold``
     population standard deviations from the device's own mean."""
-    stats = window_stats(admitted_readings(_records(spark, data_dir), (1,)))
+    stats = window_stats(admitted_readings(_records(spark, data_dir), (1,)), times=False)
     finite = ~F.isnan("avgTemperature") & (F.abs(F.col("avgTemperature")) < F.lit(float("inf")))
     rows = stats.where((F.col("count") > 0) & finite).select("key", "window_start", "avgTemperature")
     per_key = Window.partitionBy("key")
