@@ -158,6 +158,17 @@ def _reason_sql(value: str, variant: str) -> Column:
     )
 
 
+def unusable(value: str = "value") -> Column:
+    """True when the payload yields no reading.
+
+    The payload is parsed once inside the predicate (bound to a lambda
+    variable), so a filter on it -- wherever Catalyst pushes it -- costs one
+    parse per row.
+    """
+    present = " AND ".join(f"try_variant_get(p, '$[\"{n}\"]') IS NOT NULL" for n in REQUIRED_FIELDS)
+    return F.expr(f"NOT coalesce(exists(array(try_parse_json(`{value}`)), p -> {present}), false)")
+
+
 def with_payload_shape(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the shape of the payload: ``is_object``, one ``has_*`` flag per
     required name, and ``extra_fields`` (any other top-level name)."""

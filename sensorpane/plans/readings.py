@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorpane.functions.keys import device_key
-from sensorpane.functions.payload import with_payload_shape, with_readings
+from sensorpane.functions.payload import enable_last_duplicate_wins, unusable, with_payload_shape, with_readings
 from sensorpane.functions.time import hour_start
 from sensorpane.operators.window_stats import parsed_records
 from sensorpane.sources.records import read_raw, unique_records
@@ -39,8 +39,9 @@ def quarantine(records: DataFrame) -> DataFrame:
     records (payload text included) reach the de-duplicating shuffle.
     """
     cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
-    checked = with_readings(records.select(*cols), reason=True)
-    return checked.where(F.col("reason").isNotNull()).select(*cols, "reason").distinct()
+    enable_last_duplicate_wins(records)
+    bad = records.select(*cols).where(unusable("value"))
+    return with_readings(bad, reason=True).select(*cols, "reason").distinct()
 
 
 def invalid_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
