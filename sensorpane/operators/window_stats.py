@@ -141,14 +141,21 @@ def running_window_stats(admitted: DataFrame, block_offsets: int = DEFAULT_BLOCK
 
     One row per admitted record and size; the last row of a window equals its
     ``window_stats`` row.  A window is cut into chunks of one partition and
-    ``block_offsets`` offsets: chunk totals feed an exclusive prefix over the
-    small chunk table, and running values finish inside each chunk.  A hot
-    device window is therefore spread over many tasks.
+    ``block_offsets`` offsets.  The records are shuffled once, by chunk;
+    chunk totals (aggregated in place) feed an exclusive prefix over the
+    small chunk table, running values finish inside each chunk, and the two
+    are joined back.  A hot device window is therefore spread over many
+    tasks.
     """
     valid = F.col("valid")
     chunk_keys = [*WINDOW_KEYS, "partition", "__chunk"]
-    rows = admitted.withColumn("__chunk", offset_block("offset", block_offsets))
+    rows = (
+        admitted.withColumn("__chunk", offset_block("offset", block_offsets))
+        .select(*chunk_keys, "offset", "topic", "valid", *SUM_COLUMNS.values(), "reading_time")
+        .repartition(*chunk_keys)
+    )
     masked = {metric: F.when(valid, F.col(metric)).otherwise(F.lit(0.0)) for metric in SUM_COLUMNS.values()}
+    valid_time = F.when(valid, F.col("reading_time"))
 
     chunk_order = F.when(valid, F.struct("offset", "topic"))
     chunks = rows.groupBy(*chunk_keys).agg(
@@ -170,7 +177,6 @@ def running_window_stats(admitted: DataFrame, block_offsets: int = DEFAULT_BLOCK
     running = Window.partitionBy(*chunk_keys).orderBy("offset", "topic").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    valid_time = F.when(valid, F.col("reading_time"))
     within = rows.select(
         *chunk_keys,
         "offset",
