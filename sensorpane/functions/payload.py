@@ -50,7 +50,7 @@ NOT_OBJECT = "not_object"
 _DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-# Java-style trimming removes all characters up to U+0020.
+# Trimming removes all characters up to U+0020 (control characters and space).
 _TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INFINITY_TEXT = r"^[+-]?Infinity$"

@@ -52,7 +52,7 @@ def parse_value(value):
     return "object", obj
 
 
-def java_trim(s: str) -> str:
+def trim_controls(s: str) -> str:
     i, j = 0, len(s)
     while i < j and ord(s[i]) <= 0x20:
         i += 1
@@ -69,7 +69,7 @@ def metric(v) -> float:
     if isinstance(v, int):
         return float(v)
     if isinstance(v, str):
-        t = java_trim(v)
+        t = trim_controls(v)
         if _DECIMAL.match(t):
             return float(t)
         if t == "NaN":
