@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorpane.functions.keys import device_key
 from sensorpane.functions.payload import with_readings
-from sensorpane.functions.time import MICROS_PER_MINUTE, micros, seconds_between, window_end, window_start
+from sensorpane.functions.time import MICROS_PER_MINUTE, hour_start, micros, seconds_between, window_end, window_start
 from sensorpane.operators.lateness import DEFAULT_BLOCK_OFFSETS, with_clock
 from sensorpane.operators.window_stats import (
     DEFAULT_SIZES,
@@ -106,6 +106,24 @@ def late_records_by_device(
     )
 
 
+def late_records_by_hour(
+    spark: SparkSession, data_dir: str, sizes: Iterable[int] = DEFAULT_SIZES, block_offsets: int = DEFAULT_BLOCK_OFFSETS
+) -> DataFrame:
+    """Strict-lateness losses per UTC hour of the record timestamp and window
+    size: distinct records, late records and their share, and the largest
+    lateness (clock minus timestamp) in seconds, to see when late bursts
+    happen."""
+    recs = _records(spark, data_dir).select("topic", "partition", "offset", "timestamp")
+    flags = lateness_flags(recs, sizes, block_offsets)
+    lateness = F.when(F.col("late"), seconds_between("clock", "timestamp"))
+    out = flags.groupBy(hour_start("timestamp").alias("hour_start"), "window_minutes").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("late").alias("late_records"),
+        F.max(lateness).alias("max_lateness_seconds"),
+    )
+    return out.withColumn("late_share", F.col("late_records") / F.col("records"))
+
+
 def window_stats_batch(
     spark: SparkSession,
     data_dir: str,

@@ -231,3 +231,20 @@ def test_routes_forecast_clusters(spark, sf_small):
     assert rmse < baseline
     cl = to_pandas(models.device_profile_clusters(spark, sf_small))
     assert cl["device"].is_unique and cl["cluster"].between(0, 3).all()
+
+
+def test_late_records_by_hour(spark, data):
+    folder, raw, _ = data
+    flags = brute.lateness(raw)
+    ts = brute.distinct_records(raw)[["topic", "partition", "offset", "timestamp"]]
+    f = flags.merge(ts, on=["topic", "partition", "offset"])
+    f["hour_start"] = f["timestamp"].dt.floor("h")
+    f["lateness"] = (f["clock_us"] - f["timestamp"].map(brute.micros)) / 1e6
+    rows = []
+    for (h, n), g in f.groupby(["hour_start", "window_minutes"]):
+        late = g[g["late"]]
+        rows.append({"hour_start": h, "window_minutes": n, "records": len(g), "late_records": len(late),
+                     "max_lateness_seconds": late["lateness"].max() if len(late) else None,
+                     "late_share": len(late) / len(g)})
+    assert_frames_match(to_pandas(windows.late_records_by_hour(spark, folder)), pd.DataFrame(rows),
+                        ["hour_start", "window_minutes"])
