@@ -88,10 +88,12 @@ def spread_input(df: DataFrame) -> DataFrame:
     twice the default parallelism before the per-row parsing; a large landing
     already has many more splits and is left as it is.
     """
-    target = 2 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = 2 * df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the file splits
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
