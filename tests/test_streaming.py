@@ -117,3 +117,64 @@ def test_multi_batch_stream_with_restart_equals_batch(spark, sf_small, scratch_d
     assert sink["batch_id"].nunique() >= 3
     growing = sink.sort_values("batch_id").groupby(KEY)["count"].apply(lambda s: s.is_monotonic_increasing)
     assert growing.all()
+
+
+def _write_one_per_file(rows, folder):
+    """Made-up records (offset, key, second, temperature or None), one file
+    each, with rising modification times."""
+    import datetime as dt
+    import json
+
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    schema = pa.schema([("key", pa.string()), ("value", pa.string()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
+    for i, (off, key, sec, temp) in enumerate(rows):
+        value = "not json" if temp is None else json.dumps(
+            {"temperature": temp, "humidity": 2 * temp, "heatIndex": temp + 1, "timestamp": f"t{sec}"})
+        table = pa.table({"key": [key], "value": [value], "topic": ["telemetry.raw"], "partition": [0],
+                          "offset": [off], "timestamp": [t0 + dt.timedelta(seconds=sec)]}, schema=schema)
+        path = f"{folder}/part-{i:03d}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+
+
+GOLDEN = [(0, "a", 30, 10), (1, "a", 50, 20), (2, "a", 10, 30), (3, None, 40, 5), (4, "default-key", 45, 15),
+          (5, "b", 60, None), (6, "a", 55, 40), (7, "a", 120, 50), (8, "b", 119, 60)]
+
+
+def test_one_record_per_batch_keeps_strict_lateness_exact(spark, scratch_dir):
+    landing_dir = tempfile.mkdtemp(dir=scratch_dir)
+    _write_one_per_file(GOLDEN, landing_dir)
+    base = tempfile.mkdtemp(dir=scratch_dir)
+    stream = file_record_stream(spark, landing_dir, max_files_per_trigger=1)
+    start_window_stats(stream, f"{base}/sink", f"{base}/ck")
+    result = to_pandas(last_rows(spark, f"{base}/sink", (1, 2), KEY, windows.RESULT_COLUMNS))
+    batch_dir = tempfile.mkdtemp(dir=scratch_dir)
+    spark.read.parquet(landing_dir).write.parquet(f"{batch_dir}/telemetry_raw.parquet")
+    batch = to_pandas(windows.window_stats_batch(spark, batch_dir))
+    assert len(batch) == 8
+    assert_frames_match(result, batch, KEY, STATS)
+
+
+def test_quarantine_stream_restart_neither_loses_nor_repeats(spark, sf_small, scratch_dir):
+    from sensorpane.streaming.jobs import _run
+    from sensorpane.functions.payload import enable_last_duplicate_wins, unusable, with_readings
+
+    landing_dir = tempfile.mkdtemp(dir=scratch_dir)
+    _split_by_offset(spark, sf_small, landing_dir, 4)
+    base = tempfile.mkdtemp(dir=scratch_dir)
+    cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    for _ in range(2):
+        records = file_record_stream(spark, landing_dir, max_files_per_trigger=1).select(*cols)
+        enable_last_duplicate_wins(records)
+        bad = with_readings(records.where(unusable("value")), reason=True).select(*cols, "reason")
+        q = _run(bad.writeStream.format("parquet").option("path", f"{base}/q"), f"{base}/ck", "quarantine", once=False)
+        q.processAllAvailable()
+        q.stop()
+    sink = to_pandas(spark.read.parquet(f"{base}/q"))
+    raw = to_pandas(read_raw(spark, sf_small))
+    copies = raw.groupby(ID).size()
+    per_id = sink.groupby(ID).size()
+    assert (per_id <= copies.reindex(per_id.index)).all()
+    expected = to_pandas(readings.invalid_payloads(spark, sf_small))
+    assert_frames_match(sink.drop_duplicates(ID), expected, ID)
