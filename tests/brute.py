@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections import defaultdict
 from decimal import Decimal
 
 import pandas as pd
@@ -199,9 +198,3 @@ def lateness(raw: pd.DataFrame, sizes=(1, 2)) -> pd.DataFrame:
         rows, columns=["topic", "partition", "offset", "window_minutes", "start_us", "end_us", "clock_us", "late"]
     )
 
-
-def per_key_window_groups(raw: pd.DataFrame):
-    groups = defaultdict(list)
-    for r in distinct_records(raw).itertuples(index=False):
-        groups[r.key if r.key is not None else DEFAULT_KEY].append(r)
-    return groups
