@@ -247,3 +247,37 @@ def test_late_records_by_hour(spark, data):
                      "late_share": len(late) / len(g)})
     assert_frames_match(to_pandas(windows.late_records_by_hour(spark, folder)), pd.DataFrame(rows),
                         ["hour_start", "window_minutes"])
+
+
+def test_clusters_are_a_kmeans_fixed_point(spark, sf_small):
+    cl = to_pandas(models.device_profile_clusters(spark, sf_small))
+    feats = ["level", "spread", "rate", "invalid_share"]
+    x = cl[feats].to_numpy(float)
+    sd = x.std(axis=0, ddof=1)
+    z = (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1.0)
+    labels = cl["cluster"].to_numpy()
+    centers = {c: z[labels == c].mean(axis=0) for c in np.unique(labels)}
+    for row, c in zip(z, labels):
+        dist = {k: float(((row - v) ** 2).sum()) for k, v in centers.items()}
+        assert dist[c] <= min(dist.values()) + 1e-6
+
+
+def test_streamed_messages_equal_batch_messages(spark, sf_small):
+    from sensorpane import streaming
+    from sensorpane.plans import messages
+
+    streamed = to_pandas(streaming.avg_messages_stream(spark, sf_small))
+    batch = to_pandas(messages.avg_topic_messages(spark, sf_small))
+
+    def rounded(obj):
+        # Sums may differ in the last bits with the order of addition.
+        return {k: (float(f"{v:.9g}") if isinstance(v, float) else v) for k, v in obj.items()}
+
+    def canon(df):
+        return sorted(
+            (t, k, json.dumps(rounded(json.loads(v)), sort_keys=True))
+            for t, k, v in zip(df["topic"], df["key"], df["value"])
+        )
+
+    last_batch = streamed[streamed["batch_id"] == streamed["batch_id"].min()]
+    assert canon(last_batch) == canon(batch)
