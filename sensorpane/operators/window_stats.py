@@ -33,10 +33,13 @@ STAT_COLUMNS = ["count", *SUM_COLUMNS, "startTime", "endTime", *AVG_COLUMNS]
 RESULT_COLUMNS = [*WINDOW_KEYS, *STAT_COLUMNS]
 
 
-def parsed_records(records: DataFrame) -> DataFrame:
+def parsed_records(records: DataFrame, unique: bool = False) -> DataFrame:
     """One row per topic record: repaired ``key``, topic, partition, offset,
     timestamp and the parsed reading columns.
 
+    With ``unique=True`` the input is known to hold each record once (the
+    clean record table), and no de-duplicating shuffle is planned.
+
     The payload is parsed before copies are removed, so only the narrow
     parsed row (not the payload text) travels through the de-duplicating
     shuffle.  Copies are equal in every column, so grouping by the record id
@@ -46,6 +49,11 @@ def parsed_records(records: DataFrame) -> DataFrame:
     below the aggregate, where they would re-parse the payload.
     """
     parsed = with_readings(records.select("key", "value", "topic", "partition", "offset", "timestamp"))
+    if unique:
+        return parsed.select(
+            device_key("key").alias("key"), "topic", "partition", "offset", "timestamp", "valid", "temperature",
+            "humidity", "heat_index", "reading_time",
+        )
     deduped = parsed.groupBy(
         device_key("key").alias("key"), "topic", "partition", "offset", "timestamp", "reading_time"
     ).agg(
@@ -75,14 +83,16 @@ def admitted_readings(
     grace_seconds: float = 0,
     drop_late: bool = True,
     broadcast_rows: int | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Parsed, de-duplicated records placed in their windows, late ones dropped.
 
-    ``records`` are landed topic records (copies allowed).  With
-    ``drop_late=False`` every record is admitted.
+    ``records`` are landed topic records (copies allowed, unless ``unique``
+    says the input is the clean record table).  With ``drop_late=False``
+    every record is admitted.
     """
     sizes = sorted({int(n) for n in sizes})
-    windowed = assign_windows(parsed_records(records), sizes)
+    windowed = assign_windows(parsed_records(records, unique), sizes)
     if not drop_late:
         return windowed
     clock_input = records.select("topic", "partition", "offset", "timestamp")

@@ -114,10 +114,11 @@ def upsert_window_stats(
 ) -> DataFrame:
     """Fold ``landing`` into a window-statistics table.
 
-    ``records`` is the clean record table after the landing was merged.  Only
-    windows that landing records fall in are recomputed -- from the records
-    of those windows, with strict lateness on every partition clock -- and
-    all other rows are kept.  Records older than the earliest touched window
+    ``records`` is the clean record table (each record once) after the
+    landing was merged, so no de-duplicating shuffle is needed.  Only windows
+    that landing records fall in are recomputed -- from the records of those
+    windows, with strict lateness on every partition clock -- and all other
+    rows are kept.  Records older than the earliest touched window
     cannot reach it or its clock decision, so they are pruned at the scan.
     """
     sizes = sorted({int(n) for n in sizes})
@@ -132,7 +133,7 @@ def upsert_window_stats(
     if earliest is None:
         return stats.select(*RESULT_COLUMNS)
     recent = records.where(F.col("timestamp") >= F.lit(earliest))
-    admitted = admitted_readings(recent, sizes).join(touched, WINDOW_KEYS, "left_semi")
+    admitted = admitted_readings(recent, sizes, unique=True).join(touched, WINDOW_KEYS, "left_semi")
     fresh = window_stats(admitted)
     kept = stats.join(touched, WINDOW_KEYS, "left_anti")
     return kept.select(*RESULT_COLUMNS).unionByName(fresh.select(*RESULT_COLUMNS))
@@ -147,7 +148,9 @@ def window_stats_upsert(
     table_path = f"{base}/records"
     write_table(clean_records(read_raw(spark, data_dir)), table_path)
     first = f"{base}/stats/v0"
-    window_stats(admitted_readings(read_table(spark, table_path), sizes)).write.mode("overwrite").parquet(first)
+    window_stats(admitted_readings(read_table(spark, table_path), sizes, unique=True)).write.mode("overwrite").parquet(
+        first
+    )
 
     increment = read_increment(spark, data_dir)
     merge_into(spark, table_path, increment)
