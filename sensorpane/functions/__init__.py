@@ -1,0 +1 @@
+"""Column expressions: payload parsing, key repair and time arithmetic."""

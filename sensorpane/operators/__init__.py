@@ -1,0 +1,2 @@
+"""DataFrame building blocks: lateness, window statistics, messages,
+landing merges, consumer offsets, sketches and plan helpers."""
