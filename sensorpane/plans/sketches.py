@@ -21,7 +21,7 @@ def approx_devices_per_minute(spark: SparkSession, data_dir: str, relative_sd: f
     )
 
 
-def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Median and 95th percentile of each device's finite temperatures, from
     a Greenwald-Khanna summary (rank error at most n / accuracy)."""
     recs = device_records(spark, data_dir).where(_finite("temperature"))
