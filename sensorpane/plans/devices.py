@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorpane.functions.keys import normalized_key
+from sensorpane.functions.keys import device_key, normalized_key
+from sensorpane.functions.payload import with_readings
 from sensorpane.functions.time import (
     MICROS_PER_MINUTE,
     floor_micros,
@@ -32,6 +33,19 @@ def device_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_records(read_raw(spark, data_dir)).withColumnRenamed("key", "device")
 
 
+def device_rows(spark: SparkSession, data_dir: str, parse: bool = True) -> DataFrame:
+    """Landed rows with ``device`` and (with ``parse``) parsed readings,
+    copies kept.
+
+    For results that are sets -- which devices or minutes occur, the latest
+    or earliest time -- copies of a record change nothing, so these jobs
+    skip the de-duplicating shuffle and aggregate partially right away.
+    """
+    raw = read_raw(spark, data_dir).select("key", "value", "topic", "partition", "offset", "timestamp")
+    rows = with_readings(raw) if parse else raw
+    return rows.withColumn("device", device_key("key"))
+
+
 def _finite(col: str) -> Column:
     c = F.col(col)
     return F.col("valid") & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
@@ -164,7 +178,9 @@ def device_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 5)
 def device_reading_gaps(spark: SparkSession, data_dir: str, threshold_minutes: float = 5) -> DataFrame:
     """Silences longer than the threshold between consecutive records of a device."""
     gap_us = int(round(threshold_minutes * MICROS_PER_MINUTE))
-    marked = _chunk_breaks(_gap_chunks(device_records(spark, data_dir), gap_us), gap_us)
+    # Silences depend only on which timestamps occur, so copies are harmless.
+    rows = device_rows(spark, data_dir, parse=False).withColumn("valid", F.lit(True))
+    marked = _chunk_breaks(_gap_chunks(rows, gap_us), gap_us)
     gaps = marked.where(F.col("prev_last").isNotNull() & F.col("starts_session"))
     return gaps.select(
         "device",
@@ -221,7 +237,7 @@ def sliding_window_stats(
 def device_minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the minutes between a device's first and last record that
     hold a valid reading."""
-    recs = device_records(spark, data_dir)
+    recs = device_rows(spark, data_dir)
     minute = floor_micros(micros("timestamp"), MICROS_PER_MINUTE).alias("minute")
     per_minute = recs.groupBy("device", minute).agg(F.max(F.col("valid").cast("int")).alias("has_valid"))
     out = per_minute.groupBy("device").agg(
@@ -289,7 +305,7 @@ def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_devices_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct devices per minute, with and without a valid reading."""
-    recs = device_records(spark, data_dir)
+    recs = device_rows(spark, data_dir)
     per = recs.groupBy(window_start("timestamp", 1).alias("window_start"), "device").agg(
         F.max(F.col("valid").cast("int")).alias("has_valid")
     )
@@ -347,10 +363,8 @@ def hourly_temperature_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_devices(spark: SparkSession, data_dir: str, quiet_minutes: float = 15) -> DataFrame:
     """Devices with no record during the last ``quiet_minutes`` before the
     newest record of the table."""
-    recs = unique_records(read_raw(spark, data_dir), "key", "timestamp")
-    last = recs.groupBy(F.coalesce("key", F.lit("default-key")).alias("device")).agg(
-        F.max("timestamp").alias("last_seen")
-    )
+    recs = device_rows(spark, data_dir, parse=False)
+    last = recs.groupBy("device").agg(F.max("timestamp").alias("last_seen"))
     # The newest record overall is the newest of the per-device maxima.
     newest = last.select(F.max("last_seen")).scalar()
     quiet_us = int(round(quiet_minutes * MICROS_PER_MINUTE))

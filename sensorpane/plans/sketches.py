@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from sensorpane.functions.time import window_start
 from sensorpane.operators.sketches import heavy_hitters
-from sensorpane.plans.devices import _finite, device_records
+from sensorpane.plans.devices import _finite, device_records, device_rows
 from sensorpane.sources.records import read_raw, unique_records
 
 
 def approx_devices_per_minute(spark: SparkSession, data_dir: str, relative_sd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct reporting devices per minute."""
-    recs = unique_records(read_raw(spark, data_dir), "key", "timestamp")
+    # A distinct count is not changed by copies, so rows go straight into
+    # per-minute sketches without de-duplication.
+    recs = device_rows(spark, data_dir, parse=False)
     return recs.groupBy(window_start("timestamp", 1).alias("window_start")).agg(
-        F.approx_count_distinct(F.coalesce("key", F.lit("default-key")), rsd=relative_sd)
+        F.approx_count_distinct("device", rsd=relative_sd)
         .cast("double")
         .alias("devices_estimate")
     )
