@@ -8,6 +8,9 @@ from sensorpane.streaming.jobs import (
     late_dead_letters,
     raw_audit_stream,
     record_count_stream,
+    start_dead_letters,
+    start_quarantine,
+    start_raw_audit,
     start_window_stats,
     window_stats_resume,
     window_stats_stream,
@@ -21,6 +24,9 @@ __all__ = [
     "late_dead_letters",
     "raw_audit_stream",
     "record_count_stream",
+    "start_dead_letters",
+    "start_quarantine",
+    "start_raw_audit",
     "start_window_stats",
     "window_stats_resume",
     "window_stats_stream",

@@ -157,18 +157,14 @@ def test_one_record_per_batch_keeps_strict_lateness_exact(spark, scratch_dir):
 
 
 def test_quarantine_stream_restart_neither_loses_nor_repeats(spark, sf_small, scratch_dir):
-    from sensorpane.streaming.jobs import _run
-    from sensorpane.functions.payload import enable_last_duplicate_wins, unusable, with_readings
+    from sensorpane.streaming import start_quarantine
 
     landing_dir = tempfile.mkdtemp(dir=scratch_dir)
     _split_by_offset(spark, sf_small, landing_dir, 4)
     base = tempfile.mkdtemp(dir=scratch_dir)
-    cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
     for _ in range(2):
-        records = file_record_stream(spark, landing_dir, max_files_per_trigger=1).select(*cols)
-        enable_last_duplicate_wins(records)
-        bad = with_readings(records.where(unusable("value")), reason=True).select(*cols, "reason")
-        q = _run(bad.writeStream.format("parquet").option("path", f"{base}/q"), f"{base}/ck", "quarantine", once=False)
+        records = file_record_stream(spark, landing_dir, max_files_per_trigger=1)
+        q = start_quarantine(records, f"{base}/q", f"{base}/ck", once=False)
         q.processAllAvailable()
         q.stop()
     sink = to_pandas(spark.read.parquet(f"{base}/q"))
