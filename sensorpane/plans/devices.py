@@ -372,14 +372,32 @@ def stale_devices(spark: SparkSession, data_dir: str, quiet_minutes: float = 15)
     return stale.select("device", "last_seen", seconds_between(newest, "last_seen").alias("silent_seconds"))
 
 
-def device_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest valid reading of each device (by record timestamp, then
-    partition, then offset)."""
-    recs = device_records(spark, data_dir).where(F.col("valid"))
+def latest_valid_reading(rows: DataFrame) -> DataFrame:
+    """Per device, the valid reading with the greatest (timestamp, partition,
+    offset); devices without a valid reading are absent.
+
+    Invalid rows are masked inside the aggregate rather than filtered, so the
+    payload parse is never pushed into a filter; and a maximum is unchanged
+    by copies, so no de-duplication is needed.
+    """
     latest = F.max(
-        F.struct("timestamp", "partition", "offset", "temperature", "humidity", "heat_index", "reading_time")
+        F.when(
+            F.col("valid"),
+            F.struct("timestamp", "partition", "offset", "temperature", "humidity", "heat_index", "reading_time"),
+        )
     )
-    return recs.groupBy("device").agg(latest.alias("r")).select(
-        "device", "r.timestamp", "r.partition", "r.offset", "r.temperature", "r.humidity", "r.heat_index",
-        "r.reading_time",
+    return (
+        rows.groupBy("device")
+        .agg(latest.alias("r"))
+        .where(F.col("r").isNotNull())
+        .select(
+            "device", "r.timestamp", "r.partition", "r.offset", "r.temperature", "r.humidity", "r.heat_index",
+            "r.reading_time",
+        )
     )
+
+
+def device_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest valid reading of each device (by record timestamp, then
+    partition, then offset)."""
+    return latest_valid_reading(device_rows(spark, data_dir))
