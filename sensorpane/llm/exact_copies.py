@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorpane.llm.selection import without_ids
 from sensorpane.storage import run_folder
 
 FEED_SCHEMA = "digest binary, bytes long, doc_id long, file string"
@@ -123,6 +124,8 @@ def _judged(rows: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the copies; of equal texts the largest doc_id stays."""
-    dropped = mark_copies(docs).where("NOT kept").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(dropped.distinct(), F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
+    """``docs`` without the copies; of equal texts the largest doc_id stays.
+
+    A row without a doc_id stays, as nothing names it.
+    """
+    return without_ids(docs, mark_copies(docs).where("NOT kept").select("doc_id"))
