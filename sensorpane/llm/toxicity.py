@@ -22,9 +22,13 @@ from sensorpane.llm.words import hashed_words, word_grams
 #: Labelled documents that the model is fitted on at most.
 TRAINING_ROWS = 20_000
 FEATURE_BITS = 20
+#: Words take the lower half of the feature space, pairs the upper one.
+FIRST_PAIR = 1 << (FEATURE_BITS - 1)
+#: Pairs count less than words, which recur more often and so generalise better.
+PAIR_VALUE = 0.2
 EPOCHS = 4
 #: Rate and smoothing of the per-feature learning rates; L1 and L2 penalties.
-ALPHA, BETA, L1, L2 = 1.0, 1.0, 5.0, 0.1
+ALPHA, BETA, L1, L2 = 3.0, 1.0, 5.0, 0.1
 ROWS_AT_ONCE = 512
 
 
@@ -32,24 +36,27 @@ def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """Hashed words, neighbours and skipping pairs, each with text bounds."""
     words, bounds = hashed_words(texts)
     kinds = [(words, bounds), word_grams(words, bounds, 2), word_grams(words, bounds, 2, skip=1)]
-    shift = np.uint64(64 - FEATURE_BITS)
-    return [(((x + np.uint64(kind)) * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int32), b) for kind, (x, b) in enumerate(kinds)]
+    shift = np.uint64(65 - FEATURE_BITS)
+    slots = [(x >> shift).astype(np.int32) for x, _ in kinds]
+    return [(slots[0], kinds[0][1]), (slots[1] | FIRST_PAIR, kinds[1][1]), (slots[2] ^ 1 | FIRST_PAIR, kinds[2][1])]
 
 
-def fit_weights(examples: Iterator[tuple[np.ndarray, int]], epochs: int = EPOCHS) -> np.ndarray:
-    """Weights after ``epochs`` passes; the last one is the intercept."""
+def fit_weights(examples: Iterator[tuple[np.ndarray, np.ndarray, int]], epochs: int = EPOCHS) -> np.ndarray:
+    """Weights after ``epochs`` passes over (features, values, label); the last
+    feature of each example and the last weight are the intercept."""
     examples = list(examples)
     size = (1 << FEATURE_BITS) + 1
     z, n = np.zeros(size), np.zeros(size)
     for _ in range(epochs):
-        for features, label in examples:
+        for features, values, label in examples:
             zs, ns = z[features], n[features]
             penalty = np.full(len(features), L1)
             penalty[-1] = 0  # the intercept
             weights = -np.sign(zs) * np.maximum(np.abs(zs) - penalty, 0) / ((BETA + np.sqrt(ns)) / ALPHA + L2)
-            error = 1 / (1 + np.exp(-np.clip(weights.sum(), -30, 30))) - label
-            grown = ns + error * error
-            z[features] = zs + error - (np.sqrt(grown) - np.sqrt(ns)) / ALPHA * weights
+            error = 1 / (1 + np.exp(-np.clip(weights @ values, -30, 30))) - label
+            slope = error * values
+            grown = ns + slope * slope
+            z[features] = zs + slope - (np.sqrt(grown) - np.sqrt(ns)) / ALPHA * weights
             n[features] = grown
     penalty = np.full(size, L1)
     penalty[-1] = 0
@@ -65,10 +72,12 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = batch.slice(low, ROWS_AT_ONCE)
                 kinds = _features(part.column("text"))
                 for k, label in enumerate(part.column("label").to_pylist()):
-                    found = [x[b[k] : b[k + 1]] for x, b in kinds]
-                    yield np.append(np.unique(np.concatenate(found)), np.int32(1 << FEATURE_BITS)), label
+                    found = np.unique(np.concatenate([x[b[k] : b[k + 1]] for x, b in kinds]))
+                    values = np.where(found < FIRST_PAIR, 1, PAIR_VALUE)
+                    yield np.append(found, np.int32(1 << FEATURE_BITS)), np.append(values, 1), label
 
     weights = fit_weights(examples())
+    weights[FIRST_PAIR:-1] *= PAIR_VALUE
     kept = np.flatnonzero(weights)
     yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights[kept])], ["feature", "weight"])
 
