@@ -2,9 +2,9 @@
 
 Each half of a vector has its own codebook; the pairs of nearest centroids
 form a grid of cells.  Every vector is stored in its cell.  As a query it
-visits cells in the order of the smallest possible distance to their contents
-and stops where that distance exceeds the one that the cosine threshold
-allows, so the search loses no link.  Visited vectors are verified with exact
+visits cells in the order of the smallest possible distance to their contents,
+as far as a vector at just the cosine threshold lies with the wanted recall;
+nearer ones are missed less often.  Visited vectors are verified with exact
 cosines in double precision.
 
 Only vectors with equal labels are compared.  A vector without links (null,
@@ -87,6 +87,19 @@ def _bounds(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     return nearest, np.maximum(way, 0) ** 2
 
 
+def search_limit(units: np.ndarray, books: list[np.ndarray], threshold: float, recall: float) -> float:
+    """How far to search so that this share of vectors at just the threshold,
+    in random directions from the given ones, lie in visited cells."""
+    aside = np.random.default_rng(5).normal(size=units.shape)
+    aside -= (aside * units).sum(1)[:, None] * units
+    aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-300)[:, None]
+    near, half = threshold * units + (1 - threshold**2) ** 0.5 * aside, books[0].shape[1]
+    rows, way = np.arange(len(units)), np.zeros(len(units))
+    for part, centres in zip((slice(half), slice(half, None)), books):
+        way += _bounds(units[:, part], centres)[1][rows, _bounds(near[:, part], centres)[0]]
+    return float(np.quantile(way, recall, method="higher")) + 1e-12
+
+
 def nearest_cells(first: np.ndarray, second: np.ndarray, limit: float) -> Iterator[tuple[int, int]]:
     """Multi-sequence traversal: cells (i, j) in growing order of
     ``first[i] + second[j]``, as far as ``limit``."""
@@ -139,9 +152,10 @@ def _links(threshold: float):
     return compare
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = 0.98, recall: float = 0.999) -> DataFrame:
     """Group the rows of ``vectors`` (vec_id long, embedding array, label) by
-    near-duplicate links of at least ``threshold``.
+    near-duplicate links of at least ``threshold``.  ``recall`` is the share of
+    pairs at just the threshold that the search finds.
 
     Returns one row per input row: vec_id, n_links (other vectors linked
     directly), component_id (smallest vec_id reachable by links) and kept
@@ -167,7 +181,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         units, half = _units(sample, width + width % 2), (width + 1) // 2
         size = max(2, min(1024, round((total / VECTORS_PER_CELL) ** 0.5)))
         books = [_codebook(x, size) for x in (units[:, :half], units[:, half:])]
-        limit = 2 - 2 * threshold + 1e-9
+        limit = search_limit(units, books, threshold, recall)
         classes.mapInArrow(
             lambda batches: _placed(batches, books, limit),
             "vec_id long, label string, copies long, vector binary, home long, visits array<long>",
