@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SEGMENT_BYTES = 1 << 22
+SEGMENT_BYTES = 1 << 20
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*b"0123456789_abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = True
 _IN_WORD[128:] = True
