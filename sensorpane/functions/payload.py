@@ -12,7 +12,9 @@ Present fields are coerced and never fail:
 ========================  ==================================  =====================
 JSON value                metric                              reading_time
 ========================  ==================================  =====================
-number                    its value                           its JSON text
+number                    its value                           its digits, or the
+                                                              shortest text of its
+                                                              double value
 string                    decimal text (trimmed) -> value;    itself
                           ``NaN`` -> NaN; ``[+-]Infinity`` ->
                           infinity; other text -> 0.0
@@ -52,8 +54,8 @@ _DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 # Trimming removes all characters up to U+0020 (control characters and space).
 _TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITY_TEXT = r"^[+-]?Infinity$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INFINITY_TEXT = r"^[+-]?Infinity\z"
 
 
 def _lit(text: str) -> str:
@@ -78,9 +80,9 @@ def _metric_sql(field: str, kind: str, text: str) -> str:
         f"CASE WHEN {field} IS NULL THEN NULL "
         f"WHEN {numeric} THEN variant_get({field}, '$', 'double') "
         f"WHEN {kind} = 'STRING' THEN CASE "
-        f"  WHEN {text} RLIKE {_lit(_DECIMAL_TEXT)} THEN CAST({text} AS DOUBLE) "
+        f"  WHEN {text} RLIKE {_lit(_DECIMAL_TEXT)} THEN TRY_CAST({text} AS DOUBLE) "
         f"  WHEN {text} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
-        f"  WHEN {text} RLIKE {_lit(_INFINITY_TEXT)} THEN CAST({text} AS DOUBLE) "
+        f"  WHEN {text} RLIKE {_lit(_INFINITY_TEXT)} THEN TRY_CAST({text} AS DOUBLE) "
         f"  ELSE 0.0D END "
         f"WHEN {kind} = 'BOOLEAN' THEN IF(variant_get({field}, '$', 'boolean'), 1.0D, 0.0D) "
         f"ELSE 0.0D END"

@@ -55,10 +55,10 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
 
 
 # Reading-time text formats devices use, read as UTC.
-_ISO_MILLIS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})Z$"
-_ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
-_SPACED = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_EPOCH_MILLIS = r"^\d+$"
+_ISO_MILLIS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})Z\z"
+_ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\z"
+_SPACED = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_EPOCH_MILLIS = r"^\d+\z"
 
 
 def _utc_millis(text: Column, pattern: str, with_millis: bool) -> Column:

@@ -141,6 +141,32 @@ def window_stats(admitted: DataFrame, times: bool = True) -> DataFrame:
     return _with_means(stats).select(*RESULT_COLUMNS)
 
 
+PARTIAL_TOTALS = {"records": F.sum, "count": F.sum, **dict.fromkeys(SUM_COLUMNS, F.sum), "first": F.min, "last": F.max}
+
+
+def window_totals(admitted: DataFrame, readings: bool = True) -> DataFrame:
+    """Totals per key and window that can be merged with later ones: records
+    and, for ``readings``, the sums and the first and last valid reading."""
+    totals = [F.count(F.lit(1)).alias("records")]
+    if readings:
+        valid = F.col("valid")
+        reading = F.when(valid, F.struct("partition", "offset", "topic", "reading_time"))
+        totals += [F.count_if(valid).alias("count"), F.min(reading).alias("first"), F.max(reading).alias("last")]
+        totals += [F.sum(F.when(valid, F.col(m)).otherwise(F.lit(0.0))).alias(name) for name, m in SUM_COLUMNS.items()]
+    return admitted.groupBy(*WINDOW_KEYS).agg(*totals)
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """One row per key and window from any number of its partial totals."""
+    return totals.groupBy(*WINDOW_KEYS).agg(*[f(c).alias(c) for c, f in PARTIAL_TOTALS.items() if c in totals.columns])
+
+
+def totals_with_means(totals: DataFrame) -> DataFrame:
+    """Add the result columns that follow from merged totals."""
+    times = {"startTime": F.col("first.reading_time"), "endTime": F.col("last.reading_time")}
+    return _with_means(totals.withColumns(times))
+
+
 def record_counts(admitted: DataFrame) -> DataFrame:
     """Admitted records per key and window, valid payload or not."""
     return admitted.groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("records"))

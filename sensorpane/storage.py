@@ -1,9 +1,9 @@
 """Where jobs keep checkpoints, intermediate tables and sinks.
 
 Everything a job writes goes below the shared folder that the cluster names
-in ``spark.checkpoint.dir``.  A job never falls back to a machine-local
-folder: when the setting is missing it fails with a clear message, so the
-caller (a test, or the deployment) decides where durable data lives.
+in ``spark.checkpoint.dir``.  Where that is not set, it goes into the session's
+warehouse, which all machines share too; never into a temporary folder of one
+machine.
 """
 
 from __future__ import annotations
@@ -21,10 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the "
-            "cluster (for example on HDFS or an object store)"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -35,6 +32,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/sensorpane/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage of a small intermediate table with a reliable checkpoint.
 

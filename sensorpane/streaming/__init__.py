@@ -11,6 +11,8 @@ from sensorpane.streaming.jobs import (
     start_dead_letters,
     start_quarantine,
     start_raw_audit,
+    start_avg_messages,
+    start_record_counts,
     start_window_stats,
     window_stats_resume,
     window_stats_stream,
@@ -27,6 +29,8 @@ __all__ = [
     "start_dead_letters",
     "start_quarantine",
     "start_raw_audit",
+    "start_avg_messages",
+    "start_record_counts",
     "start_window_stats",
     "window_stats_resume",
     "window_stats_stream",

@@ -1,95 +1,48 @@
-"""Exact strict lateness in a stream: one clock per topic partition.
+"""Strict lateness across the micro-batches of a stream.
 
-Records are grouped by (topic, partition) in every micro-batch and handed
-to a small pandas function with per-partition state -- the clock (largest
-timestamp seen) and the last offset processed.  Inside a batch the records
-are ordered by offset, copies and already-processed offsets are skipped,
-and the running clock decides for each window size whether the record's
-window has closed.  State lives in Spark's checkpointed state store, so the
-clocks carry across restarts.
+Inside a micro-batch every record gets its clock by the same distributed
+operator as in the batch jobs.  Between micro-batches one row per topic
+partition is kept: the last offset and the largest timestamp seen.  It applies
+to records behind that offset, so a file that arrives out of offset order is
+judged by its own records and loses nothing.
 
-One partition of the topic is one unit of order, as in the topic itself;
-its batch slice is bounded by the trigger (files or offsets per trigger).
+Each micro-batch writes the clocks under its number and reads those of the one
+before; a repeated micro-batch replaces its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sensorpane.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND
+from sensorpane.functions.time import MICROS_PER_SECOND, micros
+from sensorpane.operators.lateness import PARTITION_KEYS, with_clock
+from sensorpane.operators.window_stats import assign_windows
+from sensorpane.storage import path_exists
 
-_STATE_SCHEMA = "clock_us long, last_offset long"
-_LATENESS_FIELDS = "window_minutes int, window_start_us long, window_end_us long, clock_us long, late boolean"
+CLOCK_SCHEMA = "topic string, partition int, last_offset long, last_clock timestamp"
 
 
-def _spark_type(df: DataFrame, col: str) -> str:
-    return df.schema[col].dataType.simpleString()
-
-
-def _late_flags(sizes: list[int], grace_us: int, carry: list[str]):
-    def flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        clock, last = state.get if state.exists else (None, None)
-        pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset")
-        if last is not None:
-            pdf = pdf[pdf["offset"].to_numpy() > last]
-        if pdf.empty:
-            return
-        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
-        running = np.maximum.accumulate(ts)
-        if clock is not None:
-            running = np.maximum(running, clock)
-        parts = []
-        for n in sizes:
-            step = n * MICROS_PER_MINUTE
-            start = ts - np.mod(ts, step)
-            end = start + step
-            out = pdf[carry].copy()
-            out["window_minutes"] = n
-            out["window_start_us"] = start
-            out["window_end_us"] = end
-            out["clock_us"] = running
-            out["late"] = end + grace_us <= running
-            parts.append(out)
-        state.update((int(running[-1]), int(pdf["offset"].iloc[-1])))
-        yield pd.concat(parts, ignore_index=True)
-
-    return flag
-
-
-def flag_late_stream(
-    records: DataFrame, sizes: Iterable[int], grace_seconds: float = 0, carry: list[str] | None = None
+def flag_late_batch(
+    batch: DataFrame, batch_id: int, clocks_dir: str, sizes: Iterable[int], grace_seconds: float = 0
 ) -> DataFrame:
-    """Streaming records -> one row per record and size with window_start,
-    window_end, clock and ``late``.  ``records`` need topic, partition,
-    offset and timestamp; ``carry`` names further columns to keep."""
-    sizes = sorted({int(n) for n in sizes})
-    grace_us = int(round(grace_seconds * MICROS_PER_SECOND))
-    extra = [c for c in (carry or []) if c not in ("topic", "partition", "offset")]
-    # pandas-to-Arrow conversion turns NaN into null, so NaN doubles travel
-    # as a flag beside the value and are restored afterwards.
-    doubles = [c for c in extra if records.schema[c].dataType.simpleString() == "double"]
-    prepared = records.withColumn("ts_us", F.unix_micros("timestamp"))
-    for c in doubles:
-        prepared = prepared.withColumn(f"__nan_{c}", F.coalesce(F.isnan(c), F.lit(False)))
-    keep = ["topic", "partition", "offset", "ts_us"] + extra + [f"__nan_{c}" for c in doubles]
-    schema = ", ".join(f"`{c}` {_spark_type(prepared, c)}" for c in keep) + ", " + _LATENESS_FIELDS
-    flagged = prepared.select(*keep).groupBy("topic", "partition").applyInPandasWithState(
-        _late_flags(sizes, grace_us, keep), schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    for c in doubles:
-        flagged = flagged.withColumn(c, F.when(F.col(f"__nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)))
-    flagged = flagged.drop(*[f"__nan_{c}" for c in doubles])
-    return (
-        flagged.withColumn("timestamp", F.timestamp_micros("ts_us"))
-        .withColumn("window_start", F.timestamp_micros("window_start_us"))
-        .withColumn("window_end", F.timestamp_micros("window_end_us"))
-        .withColumn("clock", F.timestamp_micros("clock_us"))
-        .drop("ts_us", "window_start_us", "window_end_us", "clock_us")
-    )
+    """One row per record and window size with ``clock`` and ``late``."""
+    spark = batch.sparkSession
+    before = f"{clocks_dir}/batch_id={batch_id - 1}"
+    if batch_id > 0 and not path_exists(spark, before):
+        raise RuntimeError(f"the partition clocks of the previous micro-batch are missing: {before}")
+    seen = spark.read.schema(CLOCK_SCHEMA).parquet(before) if batch_id > 0 else spark.createDataFrame([], CLOCK_SCHEMA)
+
+    ends = batch.select(*PARTITION_KEYS, F.col("offset").alias("last_offset"), F.col("timestamp").alias("last_clock"))
+    ends.unionByName(seen).groupBy(*PARTITION_KEYS).agg(
+        F.max("last_offset").alias("last_offset"), F.max("last_clock").alias("last_clock")
+    ).coalesce(1).write.mode("overwrite").parquet(f"{clocks_dir}/batch_id={batch_id}")
+
+    # one row per topic partition
+    judged = with_clock(batch).join(F.broadcast(seen), PARTITION_KEYS, "left")
+    carried = F.when(F.col("offset") > F.col("last_offset"), F.col("last_clock"))
+    judged = judged.withColumn("clock", F.greatest("clock", carried)).drop("last_offset", "last_clock")
+    grace = int(round(grace_seconds * MICROS_PER_SECOND))
+    return assign_windows(judged, sizes).withColumn("late", micros("window_end") + grace <= micros("clock"))
