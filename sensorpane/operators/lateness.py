@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 
 from sensorpane.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_micros, micros
 from sensorpane.operators.planning import broadcast_if_small
-from sensorpane.storage import materialize
 
 PARTITION_KEYS = ["topic", "partition"]
 DEFAULT_BLOCK_OFFSETS = 1 << 20
@@ -122,7 +121,7 @@ def flag_late(
     ``records`` supplies the clock (topic, partition, offset, timestamp of all
     records, copies allowed).
     """
-    reach = materialize(reach_table(records, sizes, grace_seconds))
+    reach = reach_table(records, sizes, grace_seconds).persist()
     reach = broadcast_if_small(reach, broadcast_rows)
     joined = windowed.withColumn("window_end_us", micros("window_end")).join(
         reach, [*PARTITION_KEYS, "window_minutes", "window_end_us"], "left"

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sensorpane.functions.keys import device_key
 from sensorpane.functions.payload import with_readings
 from sensorpane.functions.time import window_end, window_start
+from sensorpane.sources.records import unique_records
 from sensorpane.operators.lateness import DEFAULT_BLOCK_OFFSETS, flag_late, offset_block
 
 DEFAULT_SIZES = (1, 2)
@@ -100,6 +101,15 @@ def admitted_readings(
     return flagged.where(~F.col("late")).drop("late")
 
 
+def admitted_records(records: DataFrame, sizes: Iterable[int] = DEFAULT_SIZES) -> DataFrame:
+    """De-duplicated records in their windows, late ones dropped, for callers
+    that only count them: payloads are neither read nor parsed."""
+    sizes = sorted({int(n) for n in sizes})
+    narrow = unique_records(records, "key", "timestamp").withColumn("key", device_key("key"))
+    clock_input = records.select("topic", "partition", "offset", "timestamp")
+    return flag_late(assign_windows(narrow, sizes), clock_input, sizes).where(~F.col("late")).drop("late")
+
+
 def _arrival(valid: str = "valid"):
     # Arrival order of valid readings; null for invalid ones, which min_by and
     # max_by skip.

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorpane.operators.messages import audit_lines, count_messages, stats_messages, trace_lines, write_messages
-from sensorpane.operators.window_stats import DEFAULT_SIZES, admitted_readings, record_counts, window_stats
+from sensorpane.operators.window_stats import DEFAULT_SIZES, admitted_readings, admitted_records, record_counts, window_stats
 from sensorpane.sources.records import read_raw, unique_records
 
 
@@ -25,7 +25,7 @@ def count_topic_messages(
     spark: SparkSession, data_dir: str, sizes: Iterable[int] = DEFAULT_SIZES, output_dir: str | None = None
 ) -> DataFrame:
     """Each window's admitted record count as a keyed text message."""
-    msgs = count_messages(record_counts(admitted_readings(read_raw(spark, data_dir), sizes)))
+    msgs = count_messages(record_counts(admitted_records(read_raw(spark, data_dir), sizes)))
     if output_dir:
         write_messages(msgs, output_dir)
     return msgs

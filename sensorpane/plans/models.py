@@ -108,15 +108,13 @@ def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Devices grouped by reading profile with k-means on standardized
     (level, spread, rate, invalid share)."""
-    prof = device_profiles(spark, data_dir)
+    prof = device_profiles(spark, data_dir).persist()  # each fitting step reads it again
     features = ["level", "spread", "rate", "invalid_share"]
-    n_devices = prof.count()
-    clusters = max(1, min(int(k), n_devices))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="__raw"),
             StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True),
-            KMeans(k=clusters, seed=seed, featuresCol="__features", predictionCol="cluster", maxIter=50),
+            KMeans(k=int(k), seed=seed, featuresCol="__features", predictionCol="cluster", maxIter=50),
         ]
     ).fit(prof)
     return model.transform(prof).select("device", F.col("cluster").cast("int").alias("cluster"), *features, "records")
@@ -143,7 +141,7 @@ def temperature_forecast(spark: SparkSession, data_dir: str, lags: int = 3, trai
     """Forecast each device's next 1-minute average temperature from its
     previous windows with a linear model trained on the earlier part of the
     time span; returns predictions for every window, marked train or test."""
-    table = forecast_table(spark, data_dir, lags)
+    table = forecast_table(spark, data_dir, lags).persist()  # read by each fitting step
     span = table.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
     if span["lo"] is None:
         return table.select(

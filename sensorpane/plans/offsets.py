@@ -71,9 +71,9 @@ def offset_resets(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_reread_records(spark: SparkSession, data_dir: str, group: str = AUDIT_GROUP) -> DataFrame:
     """Raw records the audit feed logged more than once after its group reset."""
     r = resets(read_commits(spark, data_dir)).where(F.col("group_id") == group)
-    r = small_side(r.select(*PARTITION_KEYS, "previous_offset", "committed_offset"))
-    offsets = read_raw(spark, data_dir).select("topic", "partition", "offset").distinct()
+    r = small_side(r.select(*PARTITION_KEYS, "commit_time", "previous_offset", "committed_offset"))
+    offsets = read_raw(spark, data_dir).select("topic", "partition", "offset")
     hits = offsets.join(r, PARTITION_KEYS).where(
         (F.col("committed_offset") <= F.col("offset")) & (F.col("offset") < F.col("previous_offset"))
-    )
+    ).distinct()  # copies are dropped after the few records are found
     return hits.groupBy("topic", "partition", "offset").agg((F.count(F.lit(1)) + 1).alias("reads"))

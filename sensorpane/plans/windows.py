@@ -21,6 +21,7 @@ from sensorpane.operators.window_stats import (
     DEFAULT_SIZES,
     RESULT_COLUMNS,
     admitted_readings,
+    admitted_records,
     record_counts,
     running_window_stats,
     window_stats,
@@ -153,7 +154,7 @@ def window_stats_by_size(spark: SparkSession, data_dir: str, minutes: int = 5) -
 
 def window_record_counts(spark: SparkSession, data_dir: str, sizes: Iterable[int] = DEFAULT_SIZES) -> DataFrame:
     """Admitted records per device and window, valid payload or not."""
-    return record_counts(admitted_readings(_records(spark, data_dir), sizes))
+    return record_counts(admitted_records(_records(spark, data_dir), sizes))
 
 
 def running_window_stats_job(

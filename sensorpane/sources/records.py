@@ -80,20 +80,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str)
     return check_schema(spark.read.parquet(path), schema, what)
 
 
+#: Session setting: read landed tables in at least this many partitions.
+MIN_PARTITIONS_CONF = "spark.sensorpane.minInputPartitions"
+
+
+def least_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_PARTITIONS_CONF, "0"))
+
+
 def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a scan of fewer partitions than the session asks for.
 
-    Parquet is split by row group, so a small landing written as one large
-    row group is read by one task.  Such inputs are spread round-robin over
-    twice the default parallelism before the per-row parsing; a large landing
-    already has many more splits and is left as it is.
+    Parquet is split by row group, so a landing written as one large row group
+    is read by one task.  Without the setting a scan is left as it is.
     """
-    try:
-        target = 2 * df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the file splits
-        return df
-    return df.repartition(target) if splits < target else df
+    least = least_partitions(df.sparkSession)
+    return df.repartition(least) if least and df.rdd.getNumPartitions() < least else df
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
