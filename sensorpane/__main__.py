@@ -17,10 +17,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from sensorpane.plans import devices, landing, messages, models, offsets, readings, sketches, windows
+from sensorpane.plans import alerts, backfill, devices, landing, messages, models, offsets, readings, sketches, windows
 from sensorpane import streaming
 
-JOB_MODULES = [readings, windows, landing, messages, offsets, devices, sketches, models, streaming]
+JOB_MODULES = [alerts, backfill, readings, windows, landing, messages, offsets, devices, sketches, models, streaming]
 PER_DESTINATION = {"window_stats_batch", "routed_window_stats", "avg_topic_messages", "count_topic_messages"}
 
 

@@ -29,6 +29,8 @@ JVM inside whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,6 +153,25 @@ def with_readings(df: DataFrame, value: str = "value", reason: bool = False) ->
     return out
 
 
+def with_levels(df: DataFrame, names: Iterable[str], value: str = "value") -> DataFrame:
+    """Add ``valid`` and, for each of the top-level payload ``names``, a double.
+
+    A level is a JSON number, or a string that is decimal text when trimmed;
+    anything else gives null.  Invalid readings keep their levels as long as
+    the payload is a JSON object.
+    """
+    enable_last_duplicate_wins(df)
+    names = list(names)
+    parsed = df.withColumn("__payload", F.expr(f"try_parse_json(`{value}`)"))
+    fields = [F.expr(f"try_variant_get(__payload, '$[\"{name}\"]')").alias(f"__{name}") for name in names]
+    present = " AND ".join(f"try_variant_get(__payload, '$[\"{n}\"]') IS NOT NULL" for n in REQUIRED_FIELDS)
+    found = parsed.select(*df.columns, F.expr(present).alias("valid"), *fields)
+    trimmed = {name: F.expr(f"regexp_replace(try_variant_get(__{name}, '$', 'string'), {_lit(_TRIM)}, '')") for name in names}
+    texts = found.withColumns(trimmed)
+    levels = {name: F.when(F.col(name).rlike(_DECIMAL_TEXT), F.col(name).try_cast("double")) for name in names}
+    return texts.withColumns(levels).select(*df.columns, "valid", *names)
+
+
 def _reason_sql(value: str, variant: str) -> Column:
     return F.expr(
         f"CASE WHEN `{value}` IS NULL THEN '{NULL_VALUE}' "

@@ -40,9 +40,9 @@ def count_messages(counts: DataFrame, topic_prefix: str = COUNTS_TOPIC_PREFIX) -
     return counts.select(size_topic(topic_prefix).alias("topic"), "key", F.col("records").cast("string").alias("value"))
 
 
-def trace_lines(messages: DataFrame) -> DataFrame:
+def trace_lines(messages: DataFrame, *extra: str) -> DataFrame:
     """``Processing -> key=..., value=..., window=Nm`` per published message;
-    needs key, value, window_minutes and window_start."""
+    needs key, value, window_minutes and window_start, and keeps ``extra``."""
     line = F.concat(
         F.lit("Processing -> key="),
         F.col("key"),
@@ -52,7 +52,7 @@ def trace_lines(messages: DataFrame) -> DataFrame:
         F.col("window_minutes").cast("string"),
         F.lit("m"),
     )
-    return messages.select("key", "window_minutes", "window_start", line.alias("line"))
+    return messages.select("key", "window_minutes", "window_start", line.alias("line"), *extra)
 
 
 def audit_lines(records: DataFrame) -> DataFrame:

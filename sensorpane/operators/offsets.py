@@ -57,6 +57,34 @@ def resets(commits: DataFrame) -> DataFrame:
     )
 
 
+def processed_ranges(commits: DataFrame, held: DataFrame) -> DataFrame:
+    """Offset ranges of each group and when the group first committed past them.
+
+    ``held`` gives the ``first`` and ``last`` offset of each topic partition.
+    Each row holds for the offsets ``from_offset`` to ``last_offset``, both
+    included; ``processed_at`` is null where the group never got past them.
+    Later resets do not matter.
+    """
+    group = ["group_id", *PARTITION_KEYS]
+    steps = commits.groupBy(*group, "committed_offset").agg(F.min("commit_time").alias("at"))
+    order = Window.partitionBy(*group).orderBy("committed_offset")
+    onwards = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    passed = steps.select(
+        *group,
+        F.lag("committed_offset").over(order).alias("start"),
+        (F.col("committed_offset") - 1).alias("end"),
+        F.min("at").over(onwards).alias("processed_at"),
+    )
+    never = steps.groupBy(*group).agg(F.max("committed_offset").alias("start")).withColumn("end", F.lit(None).cast("long"))
+    ranges = passed.unionByName(never, allowMissingColumns=True).join(held, PARTITION_KEYS)
+    return ranges.select(
+        *group,
+        F.greatest("start", "first").alias("from_offset"),
+        F.least("end", "last").alias("last_offset"),
+        "processed_at",
+    ).where("from_offset <= last_offset")
+
+
 def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Materialize a commit-derived table and broadcast it when its size allows."""
     return broadcast_if_small(materialize(df), max_rows)

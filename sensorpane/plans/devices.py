@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorpane.functions.keys import device_key, normalized_key
-from sensorpane.functions.payload import with_readings
+from sensorpane.functions.payload import with_levels, with_readings
 from sensorpane.functions.time import (
     MICROS_PER_MINUTE,
     floor_micros,
@@ -25,7 +25,7 @@ from sensorpane.functions.time import (
     window_start,
 )
 from sensorpane.operators.window_stats import parsed_records
-from sensorpane.sources.records import read_raw, unique_records
+from sensorpane.sources.records import RECORD_ID, read_raw, unique_records
 
 
 def device_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,3 +401,18 @@ def device_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid reading of each device (by record timestamp, then
     partition, then offset)."""
     return latest_valid_reading(device_rows(spark, data_dir))
+
+
+def device_battery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battery and signal levels of each device beside its share of invalid
+    payloads, to see whether weak devices send them."""
+    names = ["battery", "rssi"]
+    raw = read_raw(spark, data_dir).select(device_key("key").alias("device"), *RECORD_ID, "value")
+    # Copies are equal, so the largest value is that of the record; as an
+    # aggregate it keeps the payload text out of the shuffle.
+    records = with_levels(raw, names).groupBy("device", *RECORD_ID).agg(*[F.max(c).alias(c) for c in ("valid", *names)])
+    levels = [f(name).alias(f"{name}_{kind}") for name in names for kind, f in (("levels", F.count), ("min", F.min), ("mean", F.avg))]
+    invalid = F.count_if(~F.col("valid"))
+    return records.groupBy("device").agg(
+        F.count("*").alias("records"), invalid.alias("invalid"), (invalid / F.count("*")).alias("invalid_share"), *levels
+    )

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorpane.operators.offsets import PARTITION_KEYS, at_or_after_position, positions, resets, small_side
-from sensorpane.sources.records import RECORD_COLUMNS, read_commits, read_increment, read_raw
+from sensorpane.functions.time import MICROS_PER_SECOND, micros, window_start
+from sensorpane.operators.lateness import offset_block
+from sensorpane.operators.offsets import (
+    PARTITION_KEYS,
+    at_or_after_position,
+    positions,
+    processed_ranges,
+    resets,
+    small_side,
+)
+from sensorpane.sources.records import RECORD_COLUMNS, read_commits, read_increment, read_raw, unique_records
 
 STATS_GROUP = "window-stats"
 AUDIT_GROUP = "raw-logger"
@@ -38,12 +47,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = small_side(positions(read_commits(spark, data_dir).distinct()))
     raw = read_raw(spark, data_dir).select("topic", "partition", "offset")
     ends = raw.groupBy(*PARTITION_KEYS).agg((F.max("offset") + 1).alias("end_offset"))
-    # Records behind a position: distinct offsets at or above it.  Distinct
-    # offsets are taken first (a shuffle keyed by offset, so even under key
-    # skew), then joined to the few positions of their partition.
-    offsets = raw.distinct()
+    # Only offsets at or above the lowest position of their partition can be
+    # behind one, so the rest is dropped before copies are removed.
+    lowest = small_side(pos.groupBy(*PARTITION_KEYS).agg(F.min("committed_offset").alias("lowest")))
+    open_offsets = raw.join(lowest, PARTITION_KEYS).where(F.col("offset") >= F.col("lowest")).drop("lowest").distinct()
     behind = (
-        offsets.join(pos.select("group_id", *PARTITION_KEYS, "committed_offset"), PARTITION_KEYS)
+        open_offsets.join(pos.select("group_id", *PARTITION_KEYS, "committed_offset"), PARTITION_KEYS)
         .where(F.col("offset") >= F.col("committed_offset"))
         .groupBy("group_id", *PARTITION_KEYS)
         .agg(F.count(F.lit(1)).alias("records_behind"))
@@ -77,3 +86,41 @@ def audit_reread_records(spark: SparkSession, data_dir: str, group: str = AUDIT_
         (F.col("committed_offset") <= F.col("offset")) & (F.col("offset") < F.col("previous_offset"))
     ).distinct()  # copies are dropped after the few records are found
     return hits.groupBy("topic", "partition", "offset").agg((F.count(F.lit(1)) + 1).alias("reads"))
+
+
+def consumer_processing_delay(spark: SparkSession, data_dir: str, block_offsets: int = 1 << 16) -> DataFrame:
+    """How long records of each minute waited until a consumer group had
+    committed past them.
+
+    Commits become offset ranges that were processed at the same time; records
+    find theirs by blocks of offsets.  Record times are whole milliseconds, so
+    a minute holds few different delays: they are counted first, and the
+    percentile is read from the running counts.
+    """
+    records = unique_records(read_raw(spark, data_dir), "timestamp")
+    held = records.groupBy(*PARTITION_KEYS).agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    ranges = processed_ranges(read_commits(spark, data_dir), held)
+    blocks = F.sequence(offset_block("from_offset", block_offsets), offset_block("last_offset", block_offsets))
+    waits = records.withColumn("block", offset_block("offset", block_offsets)).join(
+        ranges.withColumn("block", F.explode(blocks)), [*PARTITION_KEYS, "block"]
+    )
+    delay = (micros("processed_at") - micros("timestamp")).alias("delay")
+    counts = (
+        waits.where(F.col("offset").between(F.col("from_offset"), F.col("last_offset")))
+        .groupBy("group_id", window_start("timestamp", 1).alias("window_start"), delay)
+        .agg(F.count("*").alias("n"))
+    )
+    minute = Window.partitionBy("group_id", "window_start")
+    processed = F.when(F.col("delay").isNotNull(), F.col("n")).otherwise(0)
+    ranked = counts.withColumns(
+        {"up_to": F.sum(processed).over(minute.orderBy(F.col("delay").asc_nulls_first())), "total": F.sum(processed).over(minute)}
+    )
+    # The rank is ceil(0.95 n), in whole numbers.
+    at_rank = F.when(F.col("up_to") * 100 >= F.col("total") * 95, F.col("delay"))
+    return ranked.groupBy("group_id", "window_start").agg(
+        F.sum("n").alias("records"),
+        F.sum(F.when(F.col("delay").isNull(), F.col("n")).otherwise(0)).alias("unprocessed"),
+        (F.sum(F.col("delay").cast("double") * F.col("n")) / F.max("total") / MICROS_PER_SECOND).alias("mean_delay_seconds"),
+        (F.min(at_rank) / MICROS_PER_SECOND).alias("p95_delay_seconds"),
+        (F.max("delay") / MICROS_PER_SECOND).alias("max_delay_seconds"),
+    )

@@ -17,6 +17,7 @@ from sensorpane.streaming.jobs import (
     window_stats_resume,
     window_stats_stream,
 )
+from sensorpane.streaming.service import start_publication, topic_publication_service
 
 __all__ = [
     "avg_messages_stream",
@@ -30,8 +31,10 @@ __all__ = [
     "start_quarantine",
     "start_raw_audit",
     "start_avg_messages",
+    "start_publication",
     "start_record_counts",
     "start_window_stats",
+    "topic_publication_service",
     "window_stats_resume",
     "window_stats_stream",
 ]
