@@ -10,13 +10,12 @@ copies differ instead of choosing one silently.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorpane.operators.planning import broadcast_if_small
 from sensorpane.sources.records import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA, check_schema
-from sensorpane.storage import materialize
 
 
 def clean_records(records: DataFrame) -> DataFrame:
@@ -24,34 +23,36 @@ def clean_records(records: DataFrame) -> DataFrame:
     return check_schema(records, RECORD_SCHEMA, "records").distinct()
 
 
-def new_records(landing: DataFrame, table: DataFrame) -> DataFrame:
-    """Distinct records of ``landing`` whose id is not yet in ``table``.
+def in_offsets_of(table: DataFrame, landing: DataFrame) -> DataFrame:
+    """Rows of ``table`` between the first and last offset that ``landing``
+    holds of their topic partition.
 
-    The anti join reads only the id columns of the table, and only the tail
-    of each topic partition from the landing's first offset on: a landing
-    continues its partitions, so older table rows cannot match.  The
-    per-partition first offsets are a small table, broadcast after a size
-    check.
+    The bounds are literals, one pair for each topic partition, so that Parquet
+    skips the row groups outside them.
     """
-    fresh = clean_records(landing)
-    starts = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("__from"))
-    starts = broadcast_if_small(materialize(starts))
-    ids = (
-        table.select(*RECORD_ID)
-        .join(starts, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("__from"))
-        .select(*RECORD_ID)
-    )
-    return fresh.join(ids, RECORD_ID, "left_anti")
+    spans = landing.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    ranges = [
+        (F.col("topic") == s["topic"]) & (F.col("partition") == s["partition"]) & F.col("offset").between(s["first"], s["last"])
+        for s in spans.collect()
+    ]
+    while len(ranges) > 1:  # by halves, which keeps the expression shallow
+        ranges = [reduce(or_, ranges[i : i + 2]) for i in range(0, len(ranges), 2)]
+    return table.where(ranges[0] if ranges else F.lit(False))
+
+
+def new_records(landing: DataFrame, table: DataFrame) -> DataFrame:
+    """Distinct records of ``landing`` whose id is not yet in ``table``; of the
+    table only the ids in the landing's offset ranges are read."""
+    return clean_records(landing).join(in_offsets_of(table, landing).select(*RECORD_ID), RECORD_ID, "left_anti")
 
 
 def merge_conflicts(landing: DataFrame, table: DataFrame) -> DataFrame:
     """Ids present in both whose copies differ in some column (null-safe)."""
     left = clean_records(landing).alias("l")
-    right = table.alias("r")
+    right = in_offsets_of(table, landing).alias("r")
     cond = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in RECORD_ID]
     differs = reduce(
-        lambda a, b: a | b,
+        or_,
         [~F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in RECORD_COLUMNS if c not in RECORD_ID],
     )
     return left.join(right, cond, "inner").where(differs).select(

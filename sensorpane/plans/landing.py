@@ -95,9 +95,11 @@ def raw_quality_report(
 
 def retried_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer retries: one message stored under several offsets."""
-    recs = unique_records(read_raw(spark, data_dir), "key", "value", "timestamp")
+    # A digest stands for the payload, whose text then stays out of both shuffles.
+    digests = read_raw(spark, data_dir).withColumn("digest", F.sha2("value", 256))
+    recs = unique_records(digests, "key", "digest", "timestamp")
     # Group keys compare nulls as equal, as a retry of a null key or value must.
-    groups = recs.groupBy("topic", "partition", "key", "value", "timestamp").agg(
+    groups = recs.groupBy("topic", "partition", "key", "digest", "timestamp").agg(
         F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies")
     )
     return groups.where(F.col("copies") >= 2).select(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorpane.functions.keys import device_key
 from sensorpane.functions.time import window_start
-from sensorpane.operators.sketches import heavy_hitters
 from sensorpane.plans.devices import _finite, device_records, device_rows
 from sensorpane.sources.records import read_raw, unique_records
 
@@ -34,18 +36,16 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 
 
 def approx_heavy_devices(
-    spark: SparkSession, data_dir: str, share: float = 0.01, counters: int = 1000
+    spark: SparkSession, data_dir: str, share: float = 0.01, tracked: int = 10_000
 ) -> DataFrame:
     """Devices sending at least about ``share`` of all records, found with a
-    bounded-memory frequent-items summary.
+    frequent-items sketch of at most ``tracked`` devices.
 
-    With ``counters`` = k, estimates are within N/(k+1) of the truth, so every
-    device above ``share`` + 1/(k+1) is reported and none below ``share``.
+    An estimate is off by at most 3.5 / ``tracked`` of all records.
     """
-    recs = unique_records(read_raw(spark, data_dir), "key").select(
-        F.coalesce("key", F.lit("default-key")).alias("device")
-    )
-    hh = heavy_hitters(recs, "device", counters)
-    return hh.where(F.col("estimate") >= F.lit(share) * F.col("n")).select(
-        F.col("item").alias("device"), F.col("estimate").cast("double").alias("records_estimate")
+    recs = unique_records(read_raw(spark, data_dir), "key").select(device_key("key").alias("device"))
+    most = math.ceil(1 / share) + 1  # no more devices can have such a share
+    top = recs.agg(F.expr(f"approx_top_k(device, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return top.select("n", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("n")).select(
+        F.col("item").alias("device"), F.col("count").cast("double").alias("records_estimate")
     )
