@@ -1,6 +1,6 @@
 """The publishing service: window statistics and counts to their topics.
 
-    python -m sensorpane.streaming.service --brokers host:9092 --topic telemetry.raw \\
+    python -m sensorpane.streaming --brokers host:9092 --topic telemetry.raw \\
         --routes /config/window_routes.parquet --folder /shared/publication
 
 It reads the raw topic from its start, publishes a message whenever a device's
@@ -88,7 +88,7 @@ def topic_publication_service(spark: SparkSession, data_dir: str, folder: str |
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="sensorpane.streaming.service", description=__doc__.split("\n\n")[0])
+    parser = argparse.ArgumentParser(prog="sensorpane.streaming", description=__doc__.split("\n\n")[0])
     parser.add_argument("--brokers", required=True, help="broker addresses, host:port, separated by commas")
     parser.add_argument("--topic", required=True, help="the raw topic")
     parser.add_argument("--routes", required=True, help="Parquet table of window sizes and their topics")
@@ -99,7 +99,3 @@ def main(argv: list[str] | None = None) -> None:
     records = kafka_record_stream(spark, kafka_options(args.brokers, args.topic))
     routes = read_table(spark, args.routes, ROUTE_SCHEMA, args.routes)
     start_publication(records, routes, args.folder, kafka={"kafka.bootstrap.servers": args.brokers}).awaitTermination()
-
-
-if __name__ == "__main__":
-    main()
