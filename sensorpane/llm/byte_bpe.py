@@ -2,7 +2,8 @@
 
 Token ids are little-endian unsigned 32-bit integers in one binary value per
 text.  Long texts are cut where no match of the split pattern can span the
-cut, so the pieces give the same ids as the whole text.
+cut, so the pieces give the same ids as the whole text.  Long runs of white
+space are split off beforehand, as the pattern's lookahead overflows on them.
 """
 
 from __future__ import annotations
@@ -26,13 +27,15 @@ PIECE_CHARS = 100_000
 ROWS_AT_ONCE = 256
 #: Every pattern match ends before a space that follows a letter, digit or underscore.
 _SAFE = re.compile(r"(?<=\w) ")
+#: Runs of Unicode white space that are too long for the split pattern.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=4)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
+        "ranks", pat_str=pattern, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
     )
 
 
@@ -45,8 +48,17 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[low:]
 
 
-def encode_text(encoder: tiktoken.Encoding, text: str) -> bytes:
-    return b"".join(np.array(encoder.encode_ordinary(piece), "<u4").tobytes() for piece in safe_pieces(text))
+def encode_text(ranks: bytes, text: str) -> bytes:
+    """Ids of a whole text.  Of a long run of white space, the last character
+    belongs to what follows and the others are one match of the split pattern."""
+    ids, low = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [encoding(ranks).encode_ordinary(piece) for piece in safe_pieces(text[low : run.start()])]
+        ids.append(encoding(ranks, r"\s+").encode_ordinary(text[run.start() : end]))
+        low = end
+    ids += [encoding(ranks).encode_ordinary(piece) for piece in safe_pieces(text[low:])]
+    return b"".join(np.array(part, "<u4").tobytes() for part in ids)
 
 
 def read_ranks(path: str) -> bytes:
@@ -63,11 +75,10 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(ranks)
         for batch in batches:
             for low in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(low, ROWS_AT_ONCE)
-                ids = [encode_text(encoder, text or "") for text in part.column("text").to_pylist()]
+                ids = [encode_text(ranks, text or "") for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")

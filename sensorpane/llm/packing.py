@@ -17,17 +17,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorpane.llm.byte_bpe import ROWS_AT_ONCE, encode_text, encoding
+from sensorpane.llm.byte_bpe import ROWS_AT_ONCE, encode_text
 from sensorpane.storage import run_folder
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], ranks: bytes, end_id: int) -> Iterator[pa.RecordBatch]:
     """Ids of each document with the closing id, and its place in this task."""
-    encoder, task, place, end = encoding(ranks), TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
+    task, place, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
     for batch in batches:
         for low in range(0, len(batch), ROWS_AT_ONCE):
             part = batch.slice(low, ROWS_AT_ONCE)
-            ids = [encode_text(encoder, t or "") + end for t in part.column("text").to_pylist()]
+            ids = [encode_text(ranks, t or "") + end for t in part.column("text").to_pylist()]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             starts = place + np.cumsum(sizes) - sizes
             place += int(sizes.sum())

@@ -123,6 +123,14 @@ def test_long_texts_are_cut_safely():
     assert [i for p in pieces for i in encoder.encode_ordinary(p)] == encoder.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("text", [" " * 1_500_000, "it's" + " " * 1_500_000 + "abc  d", "a" + " \n\u3000" * 9000 + ".\t" + "\n" * 12_000 + "\nx"])
+def test_long_white_space_is_encoded_whole(text):
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    want = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(byte_bpe.encode_text(byte_bpe.read_ranks(os.path.join(folder, RANKS)), text), "<u4").tolist() == want
+
+
 def test_classifiers_learn_and_survive_odd_rows(spark):
     """Invented texts: 'vile' marks a toxic one, shouting a bad one."""
     rng, rows = random.Random(1), []
