@@ -4,7 +4,7 @@ A rule names a host and a path prefix, such as ``example.net/en/``.  It fits
 the host and all its subdomains where the URL's path starts with the rule's;
 of several fitting rules the longest wins, and of equally long ones a blocking
 one.  Each distinct URL is expanded into its host suffixes combined with its
-path prefixes that end in a slash.  These meet the rules in an equi-join on
+path prefixes that end in a slash, as far as the deepest rule goes.  These meet the rules in an equi-join on
 the first bytes of a hash, and the full digest and the rest of the rule's path
 are confirmed on the few that meet.
 """
@@ -40,18 +40,21 @@ def _folder(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*/)?", 0)
 
 
-def _host_suffixes(host: Column) -> Column:
+def _host_suffixes(host: Column, deepest: int) -> Column:
+    """Each suffix of the host that has at most ``deepest`` labels."""
     labels = F.split(host, r"\.")
     return F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), ".")
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - deepest + 1), F.size(labels)),
+        lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."),
     )
 
 
-def _folders(path: Column) -> Column:
-    """Each prefix of the path that ends in a slash, and the empty one."""
-    parts = F.split(_folder(path), "/")
+def _folders(path: Column, deepest: int) -> Column:
+    """Each prefix of the path that ends in a slash, and the empty one, of at
+    most ``deepest`` parts."""
+    parts = F.split(_folder(path), "/", deepest + 1)
     return F.transform(
-        F.sequence(F.lit(1), F.size(parts)),
+        F.sequence(F.lit(1), F.least(F.size(parts), F.lit(deepest))),
         lambda n: F.array_join(F.concat(F.slice(parts, 1, n - 1), F.array(F.lit(""))), "/"),
     )
 
@@ -64,6 +67,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     null, empty and malformed URLs.  Repeated pages are judged alike and all
     stay.  Columns of ``pages`` named like the added ones are replaced.
     """
+    host_depth, path_depth = F.size(F.split("host", r"\.")), F.size(F.split(_folder(F.col("path")), "/"))
+    labels, parts = (max(depth or 1, 1) for depth in rules.agg(F.max(host_depth), F.max(path_depth)).first())
     rules = rules.select(
         *_keys(F.translate("host", UPPER, LOWER), _folder(F.col("path"))),
         F.col("path").alias("rule_path"),
@@ -75,8 +80,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         ).alias("found"),
     )
     urls = pages.select(F.col("url").alias("judged")).where("judged IS NOT NULL").distinct()
-    hosts = urls.select("judged", url_path(F.col("judged")).alias("path"), F.explode(_host_suffixes(url_host(F.col("judged")))).alias("suffix"))
-    expressions = hosts.select("judged", "path", "suffix", F.explode(_folders(F.col("path"))).alias("folder"))
+    hosts = urls.select("judged", url_path(F.col("judged")).alias("path"), F.explode(_host_suffixes(url_host(F.col("judged")), labels)).alias("suffix"))
+    expressions = hosts.select("judged", "path", "suffix", F.explode(_folders(F.col("path"), parts)).alias("folder"))
     verdicts = (
         expressions.select("judged", "path", *_keys(F.col("suffix"), F.col("folder")))
         .join(rules.withColumnRenamed("digest", "rule_digest"), "prefix")

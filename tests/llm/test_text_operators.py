@@ -156,6 +156,7 @@ def test_url_rules(spark):
     urls = [
         "http://A.Example.net/en/x?q", "https://example.net/fr/", "http://net", "http://notexample.net/en/", "http://example.com/de",
         "http://x.example.com/de/1#a", "http://example.org/fr/a/b//c", "//no", "", None, "http://a.example.net/en/x?q", "http://example.com/design/9",
+        "http://" + "a." * 50_000 + "net" + "/b" * 200_000,
     ]
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/a/b//", "block"), ("example.com", "/des", "block"), ("com", "/design/9", "allow")]
     pages = spark.createDataFrame([(k, u, "old") for k, u in enumerate(urls + urls)], "page_id long, url string, verdict string")
