@@ -172,7 +172,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, recall: float = 0.
 
     total = usable.count()
     part = min(1.0, SAMPLE_VECTORS / max(total, 1))
-    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(part * 1_000_000)
+    chosen = F.xxhash64("vec_id") / 2.0**63 <= 2 * part - 1
     sample = usable.where(chosen).select("vector").limit(2 * SAMPLE_VECTORS).toArrow().column(0).combine_chunks()
     if not len(sample):
         links = classes.select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("hub")).limit(0)
