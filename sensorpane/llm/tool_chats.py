@@ -22,13 +22,19 @@ _TYPES = {
 }
 
 
+def _is_a(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, _TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
 def violations(value: object, schema: dict, path: str = "$") -> list[str]:
-    """Where a JSON value breaks a schema of type, enum, required, properties,
-    additionalProperties (true or false) and items."""
-    kind = schema.get("type")
-    fits = kind is None or isinstance(value, _TYPES[kind]) and (kind == "boolean" or not isinstance(value, bool))
-    if not fits:
-        return [f"{path}: not of type {kind}"]
+    """Where a JSON value breaks a schema of type (one or a list), enum,
+    required, properties, additionalProperties (true or false) and items."""
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_a(value, kind) for kind in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
     found = [] if "enum" not in schema or value in schema["enum"] else [f"{path}: not an allowed value"]
     if isinstance(value, dict):
         known = schema.get("properties", {})

@@ -91,3 +91,4 @@ def test_schema_violations():
     schema = {"type": "array", "items": {"type": "number", "enum": [1, 2.5]}}
     assert violations([1, 2.5], schema) == []
     assert violations([True, 3, "x"], schema) == ["$[0]: not of type number", "$[1]: not an allowed value", "$[2]: not of type number"]
+    assert violations([None, 2.0, 2.5], {"items": {"type": ["integer", "null"]}}) == ["$[2]: not of type integer or null"]
