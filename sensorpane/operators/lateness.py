@@ -40,15 +40,9 @@ PARTITION_KEYS = ["topic", "partition"]
 DEFAULT_BLOCK_OFFSETS = 1 << 20
 
 
-def bucket_step_micros(sizes: Iterable[int], grace_seconds: float = 0) -> int:
-    """Bucket width dividing every window size and the grace, in microseconds."""
-    step = 0
-    for n in sizes:
-        step = math.gcd(step, int(n) * MICROS_PER_MINUTE)
-    grace_us = int(round(grace_seconds * MICROS_PER_SECOND))
-    if grace_us:
-        step = math.gcd(step, grace_us)
-    return step or MICROS_PER_MINUTE
+def bucket_step_micros(sizes: Iterable[int]) -> int:
+    """Bucket width dividing every window size, in microseconds."""
+    return math.gcd(*[int(n) for n in sizes]) * MICROS_PER_MINUTE or MICROS_PER_MINUTE
 
 
 def reach_table(records: DataFrame, sizes: Iterable[int], grace_seconds: float = 0) -> DataFrame:
@@ -59,18 +53,22 @@ def reach_table(records: DataFrame, sizes: Iterable[int], grace_seconds: float =
     ``records`` needs topic, partition, offset and timestamp; copies do not
     matter (a minimum is idempotent).  Columns: topic, partition,
     window_minutes, window_end_us, reach_offset.
+
+    Buckets count time less the grace, so their number does not depend on it.
     """
     sizes = sorted({int(n) for n in sizes})
-    step = bucket_step_micros(sizes, grace_seconds)
+    step = bucket_step_micros(sizes)
     grace_us = int(round(grace_seconds * MICROS_PER_SECOND))
     buckets = (
-        records.select(*PARTITION_KEYS, "offset", floor_micros(micros("timestamp"), step).alias("t"))
+        records.select(*PARTITION_KEYS, "offset", floor_micros(micros("timestamp") - grace_us, step).alias("t"))
         .groupBy(*PARTITION_KEYS, "t")
         .agg(F.min("offset").alias("first_offset"))
     )
     size_col = F.explode(F.array(*[F.lit(n) for n in sizes])).alias("window_minutes")
     ends = (
-        buckets.select(*PARTITION_KEYS, "t", size_col)
+        # the first and last time that a record of the bucket can have
+        buckets.select(*PARTITION_KEYS, F.explode(F.array(F.col("t") + grace_us, F.col("t") + (grace_us + step - 1))).alias("t"))
+        .select(*PARTITION_KEYS, "t", size_col)
         .select(
             *PARTITION_KEYS,
             "window_minutes",
@@ -84,7 +82,7 @@ def reach_table(records: DataFrame, sizes: Iterable[int], grace_seconds: float =
             *PARTITION_KEYS,
             "window_minutes",
             "window_end_us",
-            (F.col("window_end_us") + F.lit(grace_us)).alias("t"),
+            F.col("window_end_us").alias("t"),
             F.lit(None).cast("long").alias("first_offset"),
         )
     )

@@ -2,6 +2,7 @@ import pytest
 
 import brute
 from helpers import assert_frames_match, to_pandas
+from sensorpane.operators.lateness import reach_table
 from sensorpane.plans import windows as W
 from sensorpane.sources.records import read_raw
 
@@ -24,17 +25,23 @@ def test_window_stats_batch_matches_model(spark, data):
     assert_frames_match(actual, expected, KEY, STATS)
 
 
-def test_window_stats_all_records_and_grace(spark, data):
+def test_window_stats_all_records(spark, data):
     folder, raw = data
     assert_frames_match(
         to_pandas(W.window_stats_all_records(spark, folder)), brute.window_stats(raw, drop_late=False), KEY, STATS
     )
-    assert_frames_match(
-        to_pandas(W.window_stats_with_grace(spark, folder, 60)),
-        brute.window_stats(raw, grace_us=60_000_000),
-        KEY,
-        STATS,
-    )
+
+
+@pytest.mark.parametrize("grace", [60, 37.25, 0.001])
+def test_window_stats_with_grace(spark, data, grace):
+    folder, raw = data
+    expected = brute.window_stats(raw, grace_us=round(grace * 1_000_000))
+    assert_frames_match(to_pandas(W.window_stats_with_grace(spark, folder, grace)), expected, KEY, STATS)
+
+
+def test_lateness_buckets_do_not_depend_on_the_grace(spark, data):
+    records = read_raw(spark, data[0])
+    assert reach_table(records, (1, 2), 0.001).count() <= 2 * reach_table(records, (1, 2)).count()
 
 
 def test_record_counts_match_model(spark, data):
