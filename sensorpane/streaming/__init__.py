@@ -8,7 +8,10 @@ from sensorpane.streaming.jobs import (
     late_dead_letters,
     raw_audit_stream,
     record_count_stream,
+    current_state,
     start_dead_letters,
+    start_device_state,
+    start_landing_ingest,
     start_quarantine,
     start_raw_audit,
     start_avg_messages,
@@ -27,7 +30,10 @@ __all__ = [
     "late_dead_letters",
     "raw_audit_stream",
     "record_count_stream",
+    "current_state",
     "start_dead_letters",
+    "start_device_state",
+    "start_landing_ingest",
     "start_quarantine",
     "start_raw_audit",
     "start_avg_messages",

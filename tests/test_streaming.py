@@ -11,7 +11,7 @@ from helpers import assert_frames_match, to_pandas
 from sensorpane import streaming
 from sensorpane.plans import devices, landing, messages, readings, windows
 from sensorpane.sources.records import RECORD_COLUMNS, read_raw
-from sensorpane.streaming.jobs import last_rows, start_window_stats
+from sensorpane.streaming.jobs import current_state, current_state_upsert, last_rows, start_window_stats
 from sensorpane.streaming.sources import file_record_stream
 
 KEY = ["key", "window_minutes", "window_start"]
@@ -174,3 +174,18 @@ def test_quarantine_stream_restart_neither_loses_nor_repeats(spark, sf_small, sc
     assert (per_id <= copies.reindex(per_id.index)).all()
     expected = to_pandas(readings.invalid_payloads(spark, sf_small))
     assert_frames_match(sink.drop_duplicates(ID), expected, ID)
+
+
+def test_current_state_over_snapshots(spark, scratch_dir):
+    folder, keys, want = f"{scratch_dir}/state", ["device"], {}
+    upsert = current_state_upsert(folder, keys, snapshot_every=3)
+    for number in range(8):
+        rows = {f"d{number % 4}": number, "always": number * 10, f"null{number}": None}
+        want |= rows
+        for _ in range(1 + number % 2):  # every other micro-batch is retried
+            upsert(spark.createDataFrame(list(rows.items()), "device string, reading long"), number)
+        found = current_state(spark, folder, keys, snapshot_every=3).collect()
+        assert {r.device: r.reading for r in found} == want and len(found) == len(want)
+    assert spark.read.parquet(f"{folder}/version=7").count() == 3
+    with pytest.raises(RuntimeError, match="version 8"):
+        upsert(spark.createDataFrame([("d", 1)], "device string, reading long"), 9)
