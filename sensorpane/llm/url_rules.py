@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Hex digits of the digest that the join compares.
 PREFIX_DIGITS = 8
+#: Bytes of a rule besides its text, and of all rules that are sent to every task;
+#: more rules are joined by a shuffle.
+ROW_BYTES, BROADCAST_BYTES = 250, 64 << 20
 
 
 def url_host(url: Column) -> Column:
@@ -68,7 +71,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     stay.  Columns of ``pages`` named like the added ones are replaced.
     """
     host_depth, path_depth = F.size(F.split("host", r"\.")), F.size(F.split(_folder(F.col("path")), "/"))
-    labels, parts = (max(depth or 1, 1) for depth in rules.agg(F.max(host_depth), F.max(path_depth)).first())
+    size = F.sum(ROW_BYTES + 2 * F.octet_length(F.concat("host", "path")))
+    labels, parts, size = (max(value or 1, 1) for value in rules.agg(F.max(host_depth), F.max(path_depth), size).first())
     rules = rules.select(
         *_keys(F.translate("host", UPPER, LOWER), _folder(F.col("path"))),
         F.col("path").alias("rule_path"),
@@ -78,13 +82,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
             F.concat("host", "path").alias("rule"),
             "verdict",
         ).alias("found"),
-    )
+    ).withColumnRenamed("digest", "rule_digest")
+    rules = F.broadcast(rules) if size <= BROADCAST_BYTES else rules
     urls = pages.select(F.col("url").alias("judged")).where("judged IS NOT NULL").distinct()
     hosts = urls.select("judged", url_path(F.col("judged")).alias("path"), F.explode(_host_suffixes(url_host(F.col("judged")), labels)).alias("suffix"))
     expressions = hosts.select("judged", "path", "suffix", F.explode(_folders(F.col("path"), parts)).alias("folder"))
     verdicts = (
         expressions.select("judged", "path", *_keys(F.col("suffix"), F.col("folder")))
-        .join(rules.withColumnRenamed("digest", "rule_digest"), "prefix")
+        .join(rules, "prefix")
         .where("digest = rule_digest AND startswith(path, rule_path)")
         .groupBy("judged")
         .agg(F.max("found").alias("found"))

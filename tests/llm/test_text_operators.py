@@ -152,7 +152,9 @@ def test_classifiers_learn_and_survive_odd_rows(spark):
     assert toxicity.drop_toxic(data, data.select("doc_id", "toxic")).where("text ILIKE '%vile%'").count() == 0
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_url_rules(spark, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(url_rules, "BROADCAST_BYTES", broadcast_bytes)
     urls = [
         "http://A.Example.net/en/x?q", "https://example.net/fr/", "http://net", "http://notexample.net/en/", "http://example.com/de",
         "http://x.example.com/de/1#a", "http://example.org/fr/a/b//c", "//no", "", None, "http://a.example.net/en/x?q", "http://example.com/design/9",
