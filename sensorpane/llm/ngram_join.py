@@ -35,6 +35,8 @@ BAND_ROWS = 6
 ROWS_AT_ONCE = 256
 #: A bucket is compared in blocks of about this many texts and n-grams.
 BLOCK_TEXTS, BLOCK_GRAMS = 512, 1 << 21
+#: Rows of blocks are handed on in batches of about this size.
+BATCH_BYTES = 1 << 25
 
 
 def band_count(similarity: float, recall: float, rows: int = BAND_ROWS) -> int:
@@ -87,23 +89,35 @@ def _sketches(batches: Iterator[pa.RecordBatch], n: int, bands: int) -> Iterator
 
 
 def _members(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """Rows of the blocks that each fetched text takes part in, with its set."""
+    """Rows of the blocks that each fetched text takes part in, with its set.
+
+    A long text in a large group has many such rows, so batches end by their
+    size in bytes, also within one text.
+    """
     names = ["bucket", "band", "left", "right", "side", "rep", "copies", "bands", "grams"]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+    packed = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+    rows, size = [], 0
     for batch in batches:
         for low in range(0, len(batch), 32):
             part = batch.slice(low, 32)
             sets = gram_sets(part.column("text"), n)
-            rows = []
             for row, grams in zip(part.drop_columns(["text"]).to_pylist(), sets):
+                if _set_id(grams) != row["set_id"]:  # another text may repeat the identifier
+                    continue
                 spread = mix(np.array([row["rep"]]).view(np.uint64))[0] >> np.uint64(1)
-                if _set_id(grams) == row["set_id"]:  # another text may repeat the identifier
-                    for at in row["places"]:
-                        own = int(spread) % at["blocks"]
-                        for other in range(at["blocks"]):
-                            left, right = min(own, other), max(own, other)
-                            rows.append((at["bucket"], at["band"], left, right, int(own != left), row["rep"], row["copies"], row["bands"], grams.tobytes()))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 9, kinds)], names)
+                data = grams.tobytes()
+                for at in row["places"]:
+                    own = int(spread) % at["blocks"]
+                    for other in range(at["blocks"]):
+                        left, right = min(own, other), max(own, other)
+                        rows.append((at["bucket"], at["band"], left, right, int(own != left), row["rep"], row["copies"], row["bands"], data))
+                        size += len(data) + 8 * (len(row["bands"]) + len(names))
+                        if size >= BATCH_BYTES:
+                            yield packed(rows)
+                            rows, size = [], 0
+    if rows:
+        yield packed(rows)
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,18 @@ def test_near_duplicates_match_brute_force(docs, texts, block, monkeypatch):
     assert found[None].kept and len(found) == len(texts) + 1
 
 
+def test_long_texts_of_large_groups_come_in_small_batches():
+    text = " ".join(f"w{k}" for k in range(20_000))
+    grams = ngram_join.gram_sets(pa.array([text]), 5)[0]
+    places = [{"bucket": bucket, "band": 0, "blocks": 500} for bucket in (1, 2)]
+    row = {"text": text, "rep": 7, "set_id": ngram_join._set_id(grams), "copies": 1, "bands": [1, 2], "places": places}
+    found = set()
+    for batch in ngram_join._members(iter([pa.RecordBatch.from_pylist([row])]), 5):
+        assert batch.nbytes < 1 << 26 and set(batch.column("grams").to_pylist()) == {grams.tobytes()}
+        found |= {(r["bucket"], r["left"] + r["right"]) for r in batch.select(["bucket", "left", "right"]).to_pylist()}
+    assert len(found) == 1000
+
+
 def test_packing_and_encoding(docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
