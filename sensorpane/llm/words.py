@@ -1,12 +1,16 @@
 """Words of Arrow texts as 64-bit hashes, without a Python object per word.
 
-A word is a run of ASCII letters, digits, underscores and bytes of non-ASCII
-characters; case is folded.  Scripts written without spaces therefore give one
-long word per run.
+A word is a run of ASCII letters, digits, underscores and non-ASCII characters
+other than punctuation, white space, and signs of mathematics and currency;
+case is folded.  In scripts written without spaces each character is a word.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,9 +41,27 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+@cache
+def _breaks() -> str:
+    """A pattern of the non-ASCII characters that end a word, and of those that
+    are a word each, as its group."""
+    ends = {"Pc", "Pd", "Ps", "Pe", "Pi", "Pf", "Po", "Zs", "Zl", "Zp", "Sm", "Sc"}
+    marks = [c for c in range(128, sys.maxunicode + 1) if unicodedata.category(chr(c)) in ends]
+    marks += [0x85, 0x200B, 0xFEFF]  # next line, and spaces without width
+    alone = "".join(rf"\p{{{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+    return "[" + "".join(rf"\x{{{c:X}}}" for c in marks) + f"]|([{alone}])"
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """Texts whose words are apart by ASCII characters alone."""
+    if pc.all(pc.string_is_ascii(texts), min_count=0).as_py():
+        return texts
+    return pc.replace_substring_regex(texts, _breaks(), r" \1 ")
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the n + 1 bounds of each text's words."""
-    data, bounds = text_bytes(pc.utf8_lower(texts))
+    data, bounds = text_bytes(spaced(pc.utf8_lower(texts)))
     hashes, places = [], []
     low, size = 0, SEGMENT_BYTES
     while low < len(data):

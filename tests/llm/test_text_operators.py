@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorpane.llm import byte_bpe, exact_copies, ngram_join, packing, quality, toxicity, url_rules
 from sensorpane.llm.components import connected_components
+from sensorpane.llm.words import hashed_words
 
 RANKS = "byte_bpe_50k.tiktoken"
 DOCS = "doc_id long, text string, copies long, listed_id long, bands string"
@@ -94,6 +95,19 @@ def test_near_duplicates_match_brute_force(docs, texts, block, monkeypatch):
     assert found[None].kept and len(found) == len(texts) + 1
 
 
+def test_words_end_at_any_punctuation_and_white_space():
+    plain = ["say vile now", "a b c", None, "日 本 語 x", "snake_case ön"]
+    marked = ["say “vile”\u00a0now…", "a—b！\u3000c", None, "日本語、x", "snake_case\u2028«ön»"]
+    (want, ends), (found, bounds) = hashed_words(pa.array(plain)), hashed_words(pa.array(marked))
+    assert found.tolist() == want.tolist() and bounds.tolist() == ends.tolist() == [0, 3, 6, 6, 10, 12]
+
+
+def test_near_copies_without_spaces_are_alike():
+    text = "".join(chr(0x4E00 + 7 * k) for k in range(300))
+    one, two = ngram_join.gram_sets(pa.array([text, text[:150] + "字" + text[151:]]), 5)
+    assert len(np.intersect1d(one, two)) > 0.9 * len(np.union1d(one, two))
+
+
 def test_long_texts_of_large_groups_come_in_small_batches():
     text = " ".join(f"w{k}" for k in range(20_000))
     grams = ngram_join.gram_sets(pa.array([text]), 5)[0]
