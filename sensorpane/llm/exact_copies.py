@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorpane.llm.selection import without_ids
+from sensorpane.llm.selection import without_rejected
 from sensorpane.storage import run_folder
 
 FEED_SCHEMA = "digest binary, bytes long, doc_id long, file string"
@@ -127,6 +127,7 @@ def _judged(rows: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the copies; of equal texts the largest doc_id stays.
 
-    A row without a doc_id stays, as nothing names it.
+    Of rows that repeat both doc_id and text one stays.  A row without a doc_id
+    stays, as nothing names it.
     """
-    return without_ids(docs, mark_copies(docs).where("NOT kept").select("doc_id"))
+    return without_rejected(docs, mark_copies)

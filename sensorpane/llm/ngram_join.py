@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorpane.llm.components import connected_components, hubs
-from sensorpane.llm.selection import with_ids, without_ids
+from sensorpane.llm.selection import with_ids, without_rejected
 from sensorpane.llm.words import combine, hashed_words, mix, word_grams
 from sensorpane.storage import run_folder
 
@@ -219,4 +219,4 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY, n: int = WORDS,
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without the near duplicates of a document with a smaller doc_id."""
-    return without_ids(docs, link_texts(docs).where("NOT kept").select("doc_id"))
+    return without_rejected(docs, link_texts)

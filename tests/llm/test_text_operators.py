@@ -120,6 +120,14 @@ def test_long_texts_of_large_groups_come_in_small_batches():
     assert len(found) == 1000
 
 
+@pytest.mark.parametrize("drop", [exact_copies.drop_copies, ngram_join.keep_one_of_each_group])
+def test_repeated_identifiers_lose_no_text(spark, drop):
+    rows = [(1, "only here", "a"), (1, "twice", "b"), (2, "twice", "b"), (0, "twice", "b"), (3, "whole row", "c"), (3, "whole row", "c"), (None, "x", "d")]
+    found = drop(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert found.columns == ["doc_id", "text", "source"]
+    assert sorted((r.text, r.source) for r in found.collect()) == [("only here", "a"), ("twice", "b"), ("whole row", "c"), ("x", "d")]
+
+
 def test_packing_and_encoding(docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
