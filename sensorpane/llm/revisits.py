@@ -60,13 +60,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     spark, folder = records.sparkSession, run_folder(records.sparkSession, "revisits")
     names = _lower_names(F.col("headers"))
-    is_response = F.coalesce(F.col("record_type") == "response", F.lit(False))
-    narrow = records.where("record_type IN ('response', 'revisit')").select(
-        canonical_url(F.col("url")).alias("key"), F.unix_micros("captured_at").alias("at"), is_response.alias("full"), "record_id", names.alias("headers")
-    )
+    # record_ids may be missing or repeat, so each revisit has a number, fixed by writing it
+    records.where("record_type = 'revisit'").select(
+        F.monotonically_increasing_id().alias("number"), "record_id", "url", "captured_at", names.alias("own")
+    ).write.parquet(f"{folder}/revisits")
+    revisits = spark.read.parquet(f"{folder}/revisits")
+    place = [canonical_url(F.col("url")).alias("key"), F.unix_micros("captured_at").alias("at")]
+    narrow = records.where("record_type = 'response'").select(
+        *place, F.lit(True).alias("full"), F.lit(None).cast("long").alias("number"), "record_id", names.alias("headers")
+    ).union(revisits.select(*place, F.lit(False), "number", "record_id", "own"))
     tag = F.regexp_replace(F.trim(F.col("headers")["etag"]), "^W/", "")
     narrow = narrow.where("key IS NOT NULL AND at IS NOT NULL").select(
-        "key", "at", "full", "record_id", tag.alias("etag"), F.trim(F.col("headers")["last-modified"]).alias("modified")
+        "key", "at", "full", "number", "record_id", tag.alias("etag"), F.trim(F.col("headers")["last-modified"]).alias("modified")
     )
     # ranges of (URL, time) split a URL with very many captures over many tasks
     narrow.repartitionByRange("key", "at").withColumn("range", F.spark_partition_id()).write.parquet(f"{folder}/captures")
@@ -76,15 +81,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     before = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = captures.groupBy("key", "range").agg(F.max(response).alias("latest")).select("key", "range", F.max("latest").over(before).alias("carried"))
     within = Window.partitionBy("key", "range").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    asked = captures.withColumn("latest", F.max(response).over(within)).where("NOT full AND record_id IS NOT NULL")
+    asked = captures.withColumn("latest", F.max(response).over(within)).where("NOT full")
     asked = asked.join(carried, ["key", "range"]).withColumn("found", F.coalesce("latest", "carried")).where("found IS NOT NULL")
     same = F.coalesce(F.col("etag") == F.col("found.etag"), F.col("modified") == F.col("found.modified"))
     status = F.when(same, "resolved").when(~same, "changed").otherwise("unconfirmed")
-    links = asked.select(F.col("record_id").alias("revisit_id"), F.col("found.record_id").alias("response_id"), status.alias("status")).dropDuplicates(["revisit_id"])
+    links = asked.select("number", F.col("found.record_id").alias("response_id"), status.alias("status"))
 
-    revisits = records.where("record_type = 'revisit'").select("record_id", "url", "captured_at", names.alias("own"))
     stored = records.where("record_type = 'response'").select(F.col("record_id").alias("stored_id"), names.alias("stored"), "payload").dropDuplicates(["stored_id"])
-    joined = revisits.join(links, F.col("record_id") == F.col("revisit_id"), "left").join(
+    joined = revisits.join(links, "number", "left").join(
         stored, (F.col("response_id") == F.col("stored_id")) & (F.col("status") != "changed"), "left"
     )
     new = F.map_filter("own", lambda name, _: ~name.isin(FIXED_HEADERS))

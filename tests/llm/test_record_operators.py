@@ -59,6 +59,17 @@ def test_revisits_take_the_latest_earlier_response(spark):
         assert got.headers["x-age"] == r[4]["X-Age"]
 
 
+def test_revisits_without_or_with_repeated_identifiers_are_resolved_each(spark):
+    """Invented captures of one address."""
+    at = lambda hour: datetime(2024, 1, 1, hour)
+    rows = [("a", at(1), "response", "one"), ("b", at(3), "response", "two")]
+    rows += [(name, at(hour), "revisit", None) for name in (None, "same") for hour in (0, 2, 4)]
+    captures = spark.createDataFrame(rows, "record_id string, captured_at timestamp, record_type string, payload string")
+    found = resolve_revisits(captures.selectExpr("*", "'http://a.example/' url", "map('ETag', '1') headers")).collect()
+    want = {0: ("no response", None), 2: ("resolved", "one"), 4: ("resolved", "two")}
+    assert len(found) == 6 and all((r.status, r.payload) == want[r.captured_at.hour] for r in found)
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     """Invented chat turns."""
     schemas = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}, "additionalProperties": False}}
