@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorpane.llm import byte_bpe, embedding_groups, exact_copies, ngram_join, packing, quality, toxicity, url_rules
+from sensorpane.llm import byte_bpe, embedding_groups, exact_copies, filter_audit, ngram_join, packing, quality, toxicity, url_rules
 
 #: Host, path prefix and verdict of the rules that pages are judged by.
 URL_RULES = [
@@ -76,3 +76,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.link_texts(table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each language, in every order of applying them."""
+    cells = filter_audit.count_faults(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return filter_audit.audit_orders(cells, "ABCDE")
