@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorpane.llm import byte_bpe, embedding_groups, exact_copies, filter_audit, ngram_join, packing, quality, toxicity, url_rules
+from sensorpane.llm import (
+    byte_bpe, embedding_groups, exact_copies, filter_audit, ngram_join, packing, quality, source_divergence, toxicity, url_rules,
+)
 
 #: Host, path prefix and verdict of the rules that pages are judged by.
 URL_RULES = [
@@ -82,3 +84,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove in each language, in every order of applying them."""
     cells = filter_audit.count_faults(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
     return filter_audit.audit_orders(cells, "ABCDE")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source."""
+    return source_divergence.compare_sources(table(spark, data_dir, "documents"))
