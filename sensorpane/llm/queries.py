@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorpane.llm import (
     byte_bpe, embedding_groups, exact_copies, filter_audit, ngram_join, packing, quality, source_divergence, toxicity, url_rules,
+    whole_packing,
 )
 
 #: Host, path prefix and verdict of the rules that pages are judged by.
@@ -89,3 +90,9 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ, and the terms that mark each source."""
     return source_divergence.compare_sources(table(spark, data_dir, "documents"))
+
+
+def packed_whole_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Where each document, or each piece of a long one, lies in as few sequences as possible."""
+    ranks = byte_bpe.read_ranks(ranks_path or tokenizer_file("byte_bpe_50k.tiktoken"))
+    return whole_packing.pack_whole(table(spark, data_dir, "documents"), ranks).drop("ids")
