@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorpane.storage import materialize, run_folder
+from sensorpane.operators.planning import broadcast_if_small
+from sensorpane.storage import run_folder
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
+#: Parts that are sent to every task; each has at most a cell of 28 bytes for each mask.
+BROADCAST_PARTS = 10_000
 #: Characters that mark a text as code or markup debris.
 SYMBOLS = "[#$%&*|]"
 
@@ -90,7 +93,12 @@ WITH RECURSIVE steps (part, prefix, applied, step, letter, kept, removed, redund
         {_total("docs", "x.mask = bit")},
         {_total("good", _REMOVED)},
         {_total("toxic", _REMOVED)}
-    FROM steps JOIN {{parts}} USING (part) JOIN {{filters}} filters ON applied & bit = 0
+    FROM (
+        SELECT part, prefix, applied, step, unused.letter, shiftleft(1, place) AS bit
+        FROM steps LATERAL VIEW posexplode(split({{letters}}, '')) unused AS place, letter
+    ) filters
+    JOIN {{parts}} USING (part)
+    WHERE applied & bit = 0
 )
 SELECT * FROM steps WHERE step > 0 LIMIT ALL
 """
@@ -108,10 +116,11 @@ def audit_orders(cells: DataFrame, letters: str) -> DataFrame:
     A part has at most a cell for each mask, so it is one short row here.  Orders
     grow with the factorial of the letters; five give 120.
     """
-    spark = cells.sparkSession
-    parts = materialize(cells.groupBy("part").agg(F.collect_list(F.struct("mask", "docs", "good", "toxic")).alias("cells")))
-    filters = spark.createDataFrame([(letter, 1 << place) for place, letter in enumerate(letters)], "letter string, bit int")
-    steps = materialize(spark.sql(FILTER_STEPS, parts=parts, filters=filters))
+    spark, folder = cells.sparkSession, run_folder(cells.sparkSession, "filter_orders")
+    cells.groupBy("part").agg(F.collect_list(F.struct("mask", "docs", "good", "toxic")).alias("cells")).write.parquet(f"{folder}/parts")
+    parts = broadcast_if_small(spark.read.parquet(f"{folder}/parts"), BROADCAST_PARTS)
+    spark.sql(FILTER_STEPS, parts=parts, letters=letters).write.parquet(f"{folder}/steps")
+    steps = spark.read.parquet(f"{folder}/steps")
 
     whole = steps.where(F.col("step") == len(letters)).select("part", F.col("prefix").alias("filter_order"))
     places = whole.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(len(letters)))))
