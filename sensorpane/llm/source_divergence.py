@@ -25,7 +25,7 @@ from sensorpane.storage import run_folder
 #: Bytes that terms consist of: letters A to Z and a to z, and all of non-ASCII characters.
 TERM_BYTES = np.array([chr(b).isalpha() or b > 0x7F for b in range(128)] + [True] * 128)
 #: Text that is counted at once; a longer text is counted alone.
-BYTES_AT_ONCE = 32 << 20
+BYTES_AT_ONCE = 4 << 20
 #: Terms in one word of a bitmap.
 WORD_TERMS = 64
 COUNT_SCHEMA = "lang string, source string, term string, count long, docs long"
