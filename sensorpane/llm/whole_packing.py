@@ -42,19 +42,20 @@ def best_fill(worth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return total, chosen
 
 
-def fractional_plan(counts: np.ndarray, slack: float = 0.2) -> dict[Configuration, float]:
+def fractional_plan(counts: np.ndarray, slack: float = 0.02, rate: float = 3.0) -> dict[Configuration, float]:
     """Configurations and how often to use each, to cover ``counts`` of each length.
 
-    Multiplicative weights: a length is worth its tokens times the exponential of
-    the share that is still uncovered, less the average share.  A knapsack table of
-    these worths gives the best configuration with each length; those within
-    ``slack`` of the best are used until one of their lengths is covered, then the
-    weights follow.
+    Multiplicative weights: a length is worth its price times the exponential of
+    the share that is still uncovered, less the average share, at ``rate``.  Prices
+    rise a little faster than tokens, which keeps the short lengths that fill gaps
+    for last.  A knapsack table of these worths gives the best configuration with
+    each length; those within ``slack`` of the best are used until one of their
+    lengths is covered, then the weights follow.
     """
     tokens, left, plan = np.arange(len(counts)), counts.astype(float), defaultdict(float)
     while (open_lengths := left > 0).any():
         uncovered = left / np.maximum(counts, 1) - (left @ tokens) / (counts @ tokens)
-        worth = np.where(open_lengths, tokens * np.exp(uncovered), -np.inf)
+        worth = np.where(open_lengths, tokens**1.02 * np.exp(rate * uncovered), -np.inf)
         total, chosen = best_fill(worth)
         with_length = worth + total[::-1]
         touched = np.zeros(len(counts), bool)
