@@ -12,9 +12,10 @@ Present fields are coerced and never fail:
 ========================  ==================================  =====================
 JSON value                metric                              reading_time
 ========================  ==================================  =====================
-number                    its value                           its digits, or the
-                                                              shortest text of its
-                                                              double value
+number                    its value                           digits of an integer,
+                                                              else the shortest text
+                                                              of its double value
+                                                              (``1.5``, ``1.0E7``)
 string                    decimal text (trimmed) -> value;    itself
                           ``NaN`` -> NaN; ``[+-]Infinity`` ->
                           infinity; other text -> 0.0
@@ -91,11 +92,17 @@ def _metric_sql(field: str, kind: str, text: str) -> str:
     )
 
 
-def _time_sql(field: str, kind: str) -> str:
+def _time_sql(field: str, kind: str, value: str) -> str:
+    # A number with a fraction is parsed as a decimal, which knows no -0.0; so is
+    # an integer too large for BIGINT, which keeps its digits.
+    minus_zero = _lit(f'"{READING_TIME}"\\s*:\\s*-')
     return (
         f"CASE WHEN {field} IS NULL THEN NULL "
         f"WHEN {kind} = 'VOID' THEN 'null' "
         f"WHEN {kind} LIKE 'OBJECT%' OR {kind} LIKE 'ARRAY%' THEN '' "
+        f"WHEN {kind} LIKE 'DECIMAL%' AND NOT ({kind} LIKE '%,0)' AND abs(variant_get({field}, '$', 'double')) >= 9223372036854775807D) THEN "
+        f"  IF(variant_get({field}, '$', 'double') = 0D AND {value} RLIKE {minus_zero}, '-0.0', "
+        f"  CAST(variant_get({field}, '$', 'double') AS STRING)) "
         f"ELSE variant_get({field}, '$', 'string') END"
     )
 
@@ -145,7 +152,7 @@ def with_readings(df: DataFrame, value: str = "value", reason: bool = False) ->
             ).alias(name)
             for name, src in METRIC_OUTPUTS.items()
         ],
-        F.expr(f"IF(valid, {_time_sql(fields[READING_TIME], fields[READING_TIME] + '_kind')}, NULL)").alias(
+        F.expr(f"IF(valid, {_time_sql(fields[READING_TIME], fields[READING_TIME] + '_kind', f'`{value}`')}, NULL)").alias(
             "reading_time"
         ),
         *([_reason_sql(value, v).alias("reason")] if reason else []),

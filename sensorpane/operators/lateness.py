@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from sensorpane.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_micros, micros
 from sensorpane.operators.planning import broadcast_if_small
+from sensorpane.storage import written
 
 PARTITION_KEYS = ["topic", "partition"]
 DEFAULT_BLOCK_OFFSETS = 1 << 20
@@ -56,14 +57,24 @@ def reach_table(records: DataFrame, sizes: Iterable[int], grace_seconds: float =
 
     Buckets count time less the grace, so their number does not depend on it.
     """
-    sizes = sorted({int(n) for n in sizes})
-    step = bucket_step_micros(sizes)
-    grace_us = int(round(grace_seconds * MICROS_PER_SECOND))
-    buckets = (
+    step, grace_us = bucket_step_micros(sizes), int(round(grace_seconds * MICROS_PER_SECOND))
+    return reach_of_marks(first_offsets(records, step, grace_us), sizes, grace_us)
+
+
+def first_offsets(records: DataFrame, step: int, grace_us: int = 0) -> DataFrame:
+    """The smallest offset of each topic partition and time bucket ``t`` (of
+    ``step`` microseconds, record times less the grace), as ``first_offset``."""
+    return (
         records.select(*PARTITION_KEYS, "offset", floor_micros(micros("timestamp") - grace_us, step).alias("t"))
         .groupBy(*PARTITION_KEYS, "t")
         .agg(F.min("offset").alias("first_offset"))
     )
+
+
+def reach_of_marks(buckets: DataFrame, sizes: Iterable[int], grace_us: int = 0) -> DataFrame:
+    """The reach table of ``first_offsets``, whose bucket width follows from ``sizes``."""
+    sizes = sorted({int(n) for n in sizes})
+    step = bucket_step_micros(sizes)
     size_col = F.explode(F.array(*[F.lit(n) for n in sizes])).alias("window_minutes")
     ends = (
         # the first and last time that a record of the bucket can have
@@ -119,7 +130,11 @@ def flag_late(
     ``records`` supplies the clock (topic, partition, offset, timestamp of all
     records, copies allowed).
     """
-    reach = reach_table(records, sizes, grace_seconds).persist()
+    return flag_by_reach(windowed, written(reach_table(records, sizes, grace_seconds), "lateness"), broadcast_rows)
+
+
+def flag_by_reach(windowed: DataFrame, reach: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
+    """Add ``late`` to ``windowed`` from a written reach table."""
     reach = broadcast_if_small(reach, broadcast_rows)
     joined = windowed.withColumn("window_end_us", micros("window_end")).join(
         reach, [*PARTITION_KEYS, "window_minutes", "window_end_us"], "left"

@@ -19,6 +19,7 @@ from sensorpane.operators.window_stats import (
     window_stats,
 )
 from sensorpane.sources.records import read_raw, unique_records
+from sensorpane.storage import written
 
 PUBLISHED = ["count", "avgTemperature", "avgHumidity", "avgHeatIndex"]
 
@@ -77,11 +78,10 @@ def partition_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     minute by minute, from the times at which records were received."""
     arrivals = unique_records(spark.read.parquet(f"{data_dir}/telemetry_arrivals.parquet"), "timestamp", "received_at")
     minute = F.timestamp_micros(floor_micros(micros("received_at"), MICROS_PER_MINUTE))
-    active = (
-        arrivals.groupBy(*PARTITION_KEYS, minute.alias("minute"))
-        .agg(F.count("*").alias("records"), F.max("timestamp").alias("newest"))
-        .persist()
+    active = arrivals.groupBy(*PARTITION_KEYS, minute.alias("minute")).agg(
+        F.count("*").alias("records"), F.max("timestamp").alias("newest")
     )
+    active = written(active, "partition_clocks")
     last = active.agg(F.max("minute")).first()[0]
     order = Window.partitionBy(*PARTITION_KEYS).orderBy("minute")
     step = F.expr("INTERVAL 1 MINUTE")

@@ -21,6 +21,7 @@ from sensorpane.functions.time import MICROS_PER_MINUTE, micros
 from sensorpane.operators.window_stats import admitted_readings, window_stats
 from sensorpane.plans.devices import _finite, device_records
 from sensorpane.sources.records import read_raw
+from sensorpane.storage import written
 
 # Relative tolerance below which temperature and humidity count as collinear.
 COLLINEAR_TOLERANCE = 1e-9
@@ -108,7 +109,7 @@ def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Devices grouped by reading profile with k-means on standardized
     (level, spread, rate, invalid share)."""
-    prof = device_profiles(spark, data_dir).persist()  # each fitting step reads it again
+    prof = written(device_profiles(spark, data_dir), "device_profiles")  # each fitting step reads it again
     features = ["level", "spread", "rate", "invalid_share"]
     model = Pipeline(
         stages=[
@@ -141,7 +142,7 @@ def temperature_forecast(spark: SparkSession, data_dir: str, lags: int = 3, trai
     """Forecast each device's next 1-minute average temperature from its
     previous windows with a linear model trained on the earlier part of the
     time span; returns predictions for every window, marked train or test."""
-    table = forecast_table(spark, data_dir, lags).persist()  # read by each fitting step
+    table = written(forecast_table(spark, data_dir, lags), "forecast")  # read by each fitting step
     span = table.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
     if span["lo"] is None:
         return table.select(

@@ -27,6 +27,7 @@ from sensorpane.operators.window_stats import (
     window_stats,
 )
 from sensorpane.sources.records import read_raw, read_routes, route_sizes, unique_records
+from sensorpane.storage import written
 
 
 def _records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
@@ -137,14 +138,14 @@ def window_stats_batch(
     its own table ``{output_dir}/{N}m``."""
     stats = window_stats(admitted_readings(_records(spark, data_dir, topic), sizes))
     if output_dir:
-        stats = stats.persist()
+        stats = written(stats, "window_stats")
         write_per_size(stats, output_dir, sizes)
     return stats
 
 
 def write_per_size(df: DataFrame, output_dir: str, sizes: Iterable[int], mode: str = "overwrite") -> None:
-    """Write one table per window size below ``output_dir``; callers persist
-    ``df``, which is read once for each."""
+    """Write one table per window size below ``output_dir``; callers pass a
+    written ``df``, which is read once for each."""
     for n in sorted({int(s) for s in sizes}):
         df.where(F.col("window_minutes") == n).write.mode(mode).parquet(f"{output_dir.rstrip('/')}/{n}m")
 
@@ -205,7 +206,7 @@ def routed_window_stats(spark: SparkSession, data_dir: str, output_dir: str | No
     stats = window_stats(admitted_readings(_records(spark, data_dir), sizes))
     routed = stats.select(topic_of[F.col("window_minutes")].alias("topic"), *RESULT_COLUMNS)
     if output_dir:
-        routed = routed.persist()
+        routed = written(routed, "routed_stats")
         for r in routes:
             routed.where(F.col("window_minutes") == int(r["window_minutes"])).write.mode("overwrite").parquet(
                 f"{output_dir.rstrip('/')}/{r['avg_topic']}"

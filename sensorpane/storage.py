@@ -37,6 +37,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of this run and read back.
+
+    For tables that a job reads several times.  Unlike a cached table, it can't
+    serve a later job, whose input may have more files by then.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage of a small intermediate table with a reliable checkpoint.
 

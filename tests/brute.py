@@ -87,10 +87,12 @@ def time_text(v) -> str:
     if isinstance(v, (list, dict)):
         return ""
     if isinstance(v, _Float):
-        if "e" in v or "E" in v:
-            return repr(float(v))
-        d = Decimal(str(v)).normalize()
-        return format(d, "f")
+        number = float(v)
+        if number == 0 or 1e-3 <= abs(number) < 1e7:
+            return format(Decimal(repr(number)), "f")
+        digits, exponent = format(Decimal(repr(number)), "E").split("E")
+        digits = digits.rstrip("0") if "." in digits else digits + ".0"
+        return f"{digits}0E{int(exponent)}" if digits.endswith(".") else f"{digits}E{int(exponent)}"
     if isinstance(v, int):
         return str(v)
     return v

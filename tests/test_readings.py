@@ -36,6 +36,16 @@ CASES = [
     ("  " + BASE % ("20", '"a"') + "\n", True, 20.0, "a"),
     (BASE % ("20", "null"), True, 20.0, "null"),
     (BASE % ("20", "1700000000"), True, 20.0, "1700000000"),
+    (BASE % ("20", "12345678901234567890"), True, 20.0, "12345678901234567890"),
+    (BASE % ("20", "1.0"), True, 20.0, "1.0"),
+    (BASE % ("20", "1.50"), True, 20.0, "1.5"),
+    (BASE % ("20", "1e2"), True, 20.0, "100.0"),
+    (BASE % ("20", "12345678.5"), True, 20.0, "1.23456785E7"),
+    (BASE % ("20", "10000000.0"), True, 20.0, "1.0E7"),
+    (BASE % ("20", "0.0005"), True, 20.0, "5.0E-4"),
+    (BASE % ("20", "-0.0"), True, 20.0, "-0.0"),
+    (BASE % ("20", "0.0"), True, 20.0, "0.0"),
+    (BASE % ("20", "-7"), True, 20.0, "-7"),
     (BASE % ("20", '{"a":1}'), True, 20.0, ""),
     (BASE % ("20", "[1,2]"), True, 20.0, ""),
     (BASE % ("20", "true"), True, 20.0, "true"),

@@ -1,3 +1,7 @@
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import brute
@@ -10,6 +14,9 @@ KEY = ["key", "window_minutes", "window_start"]
 STATS = ["count", "sumTemperature", "sumHumidity", "sumHeatIndex", "startTime", "endTime",
          "avgTemperature", "avgHumidity", "avgHeatIndex", "window_end"]
 
+RECORDS = pa.schema([("key", pa.string()), ("value", pa.string()), ("topic", pa.string()), ("partition", pa.int32()),
+                     ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
+
 
 @pytest.fixture(scope="module", params=["sf_small", "odd_dir"])
 def data(request, spark):
@@ -75,3 +82,15 @@ def test_by_size_matches_model(spark, sf_small):
     actual = to_pandas(W.window_stats_by_size(spark, sf_small, 5))
     assert_frames_match(actual, expected, KEY, STATS)
     assert set(actual["window_minutes"]) == {5}
+
+
+def test_files_that_land_between_two_runs_of_a_session_are_judged(spark, sf_small, scratch_dir):
+    """The second file's clock closes windows of records that it also brings."""
+    folder, raw = f"{scratch_dir}/landing_between", to_pandas(read_raw(spark, sf_small)).sort_values(["partition", "offset"])
+    os.makedirs(f"{folder}/telemetry_raw.parquet")
+    late = raw["offset"] >= raw.groupby("partition")["offset"].transform("median")
+    for number, part in enumerate((raw[~late], raw[late])):
+        table = pa.Table.from_pandas(part, schema=RECORDS, preserve_index=False)
+        pq.write_table(table, f"{folder}/telemetry_raw.parquet/{number}.parquet")
+        found = to_pandas(W.window_stats_batch(spark, folder))
+    assert_frames_match(found, to_pandas(W.window_stats_batch(spark, sf_small)), KEY)
