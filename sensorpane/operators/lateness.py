@@ -30,7 +30,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorpane.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_micros, micros
@@ -58,16 +58,17 @@ def reach_table(records: DataFrame, sizes: Iterable[int], grace_seconds: float =
     Buckets count time less the grace, so their number does not depend on it.
     """
     step, grace_us = bucket_step_micros(sizes), int(round(grace_seconds * MICROS_PER_SECOND))
-    return reach_of_marks(first_offsets(records, step, grace_us), sizes, grace_us)
+    return reach_of_marks(first_offsets(records, step, grace_us=grace_us), sizes, grace_us)
 
 
-def first_offsets(records: DataFrame, step: int, grace_us: int = 0) -> DataFrame:
+def first_offsets(records: DataFrame, step: int, *more: Column, grace_us: int = 0) -> DataFrame:
     """The smallest offset of each topic partition and time bucket ``t`` (of
-    ``step`` microseconds, record times less the grace), as ``first_offset``."""
+    ``step`` microseconds, record times less the grace), as ``first_offset``;
+    ``more`` aggregates of the bucket besides."""
     return (
         records.select(*PARTITION_KEYS, "offset", floor_micros(micros("timestamp") - grace_us, step).alias("t"))
         .groupBy(*PARTITION_KEYS, "t")
-        .agg(F.min("offset").alias("first_offset"))
+        .agg(F.min("offset").alias("first_offset"), *more)
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -37,6 +38,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write or replace one small file."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = where.getFileSystem(spark._jsc.hadoopConfiguration()).create(where, True)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of one small file, or None where there is none, or one that a
+    crash cut off so that its checksum fails."""
+    if not path_exists(spark, path):
+        return None
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file = where.getFileSystem(spark._jsc.hadoopConfiguration()).open(where)
+    try:
+        return bytes(file.readAllBytes()).decode("utf-8")
+    except Py4JJavaError as error:
+        if "ChecksumException" not in error.java_exception.getClass().getName():
+            raise
+        return None
+    finally:
+        file.close()
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh folder of this run and read back.
 

@@ -1,4 +1,4 @@
-"""Strict lateness across the micro-batches of a stream.
+"""Clock values across the micro-batches of a stream, for jobs that report them.
 
 Inside a micro-batch every record gets its clock by the same distributed
 operator as in the batch jobs.  Between micro-batches one row per topic
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorpane.functions.time import MICROS_PER_SECOND, micros
-from sensorpane.operators.lateness import PARTITION_KEYS, flag_late, with_clock
-from sensorpane.operators.window_stats import WINDOW_KEYS, assign_windows
+from sensorpane.operators.lateness import PARTITION_KEYS, with_clock
+from sensorpane.operators.window_stats import assign_windows
 from sensorpane.storage import path_exists
 
 CLOCK_SCHEMA = "topic string, partition int, last_offset long, last_clock timestamp"
@@ -46,29 +46,3 @@ def flag_late_batch(
     judged = judged.withColumn("clock", F.greatest("clock", carried)).drop("last_offset", "last_clock")
     grace = int(round(grace_seconds * MICROS_PER_SECOND))
     return assign_windows(judged, sizes).withColumn("late", micros("window_end") + grace <= micros("clock"))
-
-
-def judge_again(
-    batch: DataFrame, batch_id: int, clocks_dir: str, history_dir: str, sizes: Iterable[int]
-) -> tuple[DataFrame, DataFrame] | None:
-    """Judge all records anew where a micro-batch brings some that lie behind
-    those of earlier ones, which can make records late that were admitted.
-
-    The micro-batch is added to ``history_dir``.  Returns None when it continues
-    its topic partitions; otherwise every record so far, flagged as in a batch
-    job, and the windows whose totals may differ from those known.
-    """
-    spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
-    if batch_id == 0:
-        return None
-    seen = spark.read.schema(CLOCK_SCHEMA).parquet(f"{clocks_dir}/batch_id={batch_id - 1}")
-    firsts = batch.groupBy(*PARTITION_KEYS).agg(F.min("offset").alias("first"))
-    behind = firsts.join(seen, PARTITION_KEYS).where("first < last_offset").select(*PARTITION_KEYS, "first")
-    if behind.isEmpty():
-        return None
-    history = spark.read.option("basePath", history_dir).parquet(history_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-    # one row per topic partition
-    moved = history.join(F.broadcast(behind), PARTITION_KEYS).where("offset >= first").drop("first")
-    touched = assign_windows(moved.unionByName(batch), sizes).select(*WINDOW_KEYS).distinct()
-    return flag_late(assign_windows(history, sizes), history, sizes), touched

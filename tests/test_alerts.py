@@ -78,7 +78,7 @@ def test_trailing_partition_and_disordered_files_lose_nothing(spark, scratch_dir
     files = [made_records(0, range(4, 8), start), made_records(1, range(4), behind), made_records(0, range(4), start), made_records(1, range(3, 8), behind)]
     for name, run in (("stats", start_window_stats), ("late", start_dead_letters)):
         run(stream_of(spark, f"{scratch_dir}/{name}_in", files), f"{scratch_dir}/{name}", f"{scratch_dir}/{name}_ck")
-    counted = last_rows(spark, f"{scratch_dir}/stats", (1,), KEY, [*KEY, "count"]).agg({"count": "sum"}).first()[0]
+    counted = last_rows(spark, f"{scratch_dir}/stats", (1,), [*KEY, "count"]).agg({"count": "sum"}).first()[0]
     dead = spark.read.parquet(f"{scratch_dir}/late").where("window_minutes = 1").count()
     assert counted + dead == 16 and dead == 0
 

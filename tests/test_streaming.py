@@ -109,7 +109,7 @@ def test_multi_batch_stream_with_restart_equals_batch(spark, sf_small, scratch_d
     q.stop()
     again = file_record_stream(spark, landing_dir, max_files_per_trigger=2)
     start_window_stats(again, f"{base}/sink", f"{base}/ck")
-    result = to_pandas(last_rows(spark, f"{base}/sink", (1, 2), KEY, windows.RESULT_COLUMNS))
+    result = to_pandas(last_rows(spark, f"{base}/sink", (1, 2), windows.RESULT_COLUMNS))
     batch = to_pandas(windows.window_stats_batch(spark, sf_small))
     assert_frames_match(result, batch, KEY, STATS)
     # Several batches touched windows: revised rows were written.
@@ -148,7 +148,7 @@ def test_one_record_per_batch_keeps_strict_lateness_exact(spark, scratch_dir):
     base = tempfile.mkdtemp(dir=scratch_dir)
     stream = file_record_stream(spark, landing_dir, max_files_per_trigger=1)
     start_window_stats(stream, f"{base}/sink", f"{base}/ck")
-    result = to_pandas(last_rows(spark, f"{base}/sink", (1, 2), KEY, windows.RESULT_COLUMNS))
+    result = to_pandas(last_rows(spark, f"{base}/sink", (1, 2), windows.RESULT_COLUMNS))
     batch_dir = tempfile.mkdtemp(dir=scratch_dir)
     spark.read.parquet(landing_dir).write.parquet(f"{batch_dir}/telemetry_raw.parquet")
     batch = to_pandas(windows.window_stats_batch(spark, batch_dir))
