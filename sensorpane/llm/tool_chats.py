@@ -1,7 +1,7 @@
 """Conversations with tool calls as ordered lines of canonical JSON.
 
 Calls meet their results by identifier.  A call may use the results of other
-calls; it is placed after them, and every result after its call.  Arguments
+calls; it is placed after those results, and every result after its call.  Arguments
 are validated against the tool's JSON schema.  Each message stays a row of its
 own, so a conversation of any length is spread over many tasks.
 """
@@ -22,6 +22,23 @@ _TYPES = {
 }
 
 
+#: Schema keywords that ``violations`` checks, and those that need no check.
+_CHECKED = {"type", "enum", "required", "properties", "additionalProperties", "items"}
+_REMARKS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly"}
+
+
+def unchecked_keywords(schema: dict, path: str = "$") -> list[str]:
+    """Where a schema uses keywords that ``violations`` would pass over."""
+    if not isinstance(schema, dict):
+        return [path]
+    found = [f"{path}: {name}" for name in schema if name not in _CHECKED | _REMARKS]
+    if not isinstance(schema.get("additionalProperties", True), bool):
+        found.append(f"{path}: additionalProperties")
+    parts = {f"{path}.{name}": part for name, part in schema.get("properties", {}).items()}
+    parts |= {f"{path}[]": schema["items"]} if "items" in schema else {}
+    return found + [text for place, part in parts.items() for text in unchecked_keywords(part, place)]
+
+
 def _is_a(value: object, kind: str) -> bool:
     if isinstance(value, bool):
         return kind == "boolean"
@@ -67,29 +84,35 @@ def parsed_arguments(text: str | None, schema: dict | None) -> tuple[object, lis
 
 
 def _ordered(calls: DataFrame) -> DataFrame:
-    """Add place (the latest turn among a call and those it uses) and depth
-    (length of the longest chain of calls that it uses).  Calls that use
-    themselves or an unknown call, directly or not, have null in both."""
+    """Add place (the latest turn among a call and the results that it uses) and
+    depth (length of the longest chain of calls that it uses).  ``answered`` is the
+    turn of a call's result.  Calls that use themselves or an unknown call, directly
+    or not, have null in both."""
     spark, folder = calls.sparkSession, run_folder(calls.sparkSession, "call_order")
     key = ["conv_id", "call_id"]
-    calls = calls.select(*key, "turn", F.array_distinct(F.coalesce("uses", F.array().cast("array<string>"))).alias("uses"))
-    calls.select(*key, F.col("turn").alias("place"), F.lit(0).alias("depth")).where(F.size(calls["uses"]) == 0).write.parquet(f"{folder}/placed/round=0")
+    calls = calls.select(*key, "turn", "answered", F.array_distinct(F.coalesce("uses", F.array().cast("array<string>"))).alias("uses"))
+    calls.where(F.size("uses") == 0).select(
+        *key, F.col("turn").alias("place"), F.greatest("turn", "answered").alias("done"), F.lit(0).alias("depth")
+    ).write.parquet(f"{folder}/placed/round=0")
     calls.where(F.size("uses") > 0).write.parquet(f"{folder}/waiting")
     waiting, number = spark.read.parquet(f"{folder}/waiting"), 0
-    schema = f"conv_id {dict(calls.dtypes)['conv_id']}, call_id string, place long, depth int, round int"
+    schema = f"conv_id {dict(calls.dtypes)['conv_id']}, call_id string, place long, done long, depth int, round int"
     while True:
         placed = spark.read.schema(schema).parquet(f"{folder}/placed")
         if waiting.isEmpty() or (number and placed.where(F.col("round") == number).isEmpty()):
-            return placed.drop("round")
+            return placed.drop("round", "done")
         number += 1
         open_calls = waiting.join(placed, key, "left_anti")
-        used = open_calls.select(*key, "turn", F.size("uses").alias("wanted"), F.explode("uses").alias("used_id"))
-        known = placed.select("conv_id", F.col("call_id").alias("used_id"), "place", "depth")
-        ready = used.join(known, ["conv_id", "used_id"]).groupBy(*key, "turn", "wanted").agg(
-            F.count("*").alias("met"), F.max("place").alias("last"), F.max("depth").alias("deepest")
+        used = open_calls.select(*key, "turn", "answered", F.size("uses").alias("wanted"), F.explode("uses").alias("used_id"))
+        known = placed.select("conv_id", F.col("call_id").alias("used_id"), "done", "depth")
+        ready = used.join(known, ["conv_id", "used_id"]).groupBy(*key, "turn", "answered", "wanted").agg(
+            F.count("*").alias("met"), F.max("done").alias("last"), F.max("depth").alias("deepest")
         )
         ready.where("met = wanted").select(
-            *key, F.greatest("turn", "last").alias("place"), (F.col("deepest") + 1).alias("depth")
+            *key,
+            F.greatest("turn", "last").alias("place"),
+            F.greatest("turn", "last", "answered").alias("done"),
+            (F.col("deepest") + 1).alias("depth"),
         ).write.parquet(f"{folder}/placed/round={number}")
 
 
@@ -104,19 +127,26 @@ def format_tool_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFram
 
     status is ``ok``, ``invalid arguments``, ``no result`` (a call that nobody
     answered), ``no call`` (a result that nobody asked for), ``no order`` (a
-    call in a circle or using an unknown call), or ``repeated`` (a later call or
-    result with the same identifier).  Rows with a null turn or conversation
-    stay, and sort first.
+    call in a circle or using an unknown call), ``no identifier`` (a call without
+    call_id, which nothing can answer or use), or ``repeated`` (a later call or
+    result with the same identifier, or the same row again).  Rows with a null turn
+    or conversation stay, and sort first.
+
+    Arguments are checked by the keywords type, enum, required, properties,
+    additionalProperties (true or false) and items; a schema with others is refused.
     """
-    kind = F.when(F.col("name").isNotNull() & F.col("call_id").isNotNull(), "call").when(F.col("call_id").isNotNull(), "result").otherwise("message")
+    if unchecked := [f"{name} {text}" for name, schema in schemas.items() for text in unchecked_keywords(schema)]:
+        raise ValueError(f"schema keywords that are not checked: {', '.join(unchecked)}")
+    kind = F.when(F.col("name").isNotNull(), "call").when(F.col("call_id").isNotNull(), "result").otherwise("message")
     rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text", "call_id", "name", "arguments", "uses", kind.alias("kind"))
     key = ["conv_id", "call_id"]
-    linked = rows.where("kind != 'message'").withColumn("mark", F.struct("turn", F.xxhash64("text", "name", "arguments").alias("hash")))
+    same = rows.where("call_id IS NOT NULL").groupBy(*rows.columns).count()
+    linked = same.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int")))).withColumn("mark", F.struct("turn", F.xxhash64("text", "name", "arguments").alias("hash")))
     first = linked.groupBy(*key).agg(
         F.min(F.when(F.col("kind") == "call", F.col("mark"))).alias("call"), F.min(F.when(F.col("kind") == "result", F.col("mark"))).alias("result")
     )
-    linked = linked.join(first, key, "left").withColumn("repeated", F.coalesce(F.col("mark") != F.when(F.col("kind") == "call", F.col("call")).otherwise(F.col("result")), F.lit(False)))
-    calls = linked.where("kind = 'call' AND NOT repeated").dropDuplicates(key)
+    linked = linked.join(first, key, "left").withColumn("repeated", F.coalesce(F.col("mark") != F.when(F.col("kind") == "call", F.col("call")).otherwise(F.col("result")), F.lit(False)) | (F.col("copy") > 1))
+    calls = linked.where("kind = 'call' AND NOT repeated").withColumn("answered", F.col("result.turn")).dropDuplicates(key)
     linked = linked.join(_ordered(calls), key, "left")
     status = (
         F.when(F.col("repeated"), "repeated")
@@ -128,7 +158,8 @@ def format_tool_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFram
     place = F.greatest("place", F.when(F.col("kind") == "result", F.col("turn")).otherwise(F.col("place")))
     columns = ["conv_id", "kind", "role", "text", "call_id", "name", "arguments"]
     linked = linked.select(*columns, F.coalesce(F.when(F.col("kind") == "call", F.col("place")).otherwise(place), "turn").alias("place"), F.coalesce("depth", F.lit(0)).alias("depth"), status.alias("status"))
-    plain = rows.where("kind = 'message'").select(*columns, F.col("turn").alias("place"), F.lit(0).alias("depth"), F.lit("ok").alias("status"))
+    alone = F.when(F.col("kind") == "call", "no identifier").otherwise("ok").alias("status")
+    plain = rows.where("call_id IS NULL").select(*columns, F.col("turn").alias("place"), F.lit(0).alias("depth"), alone)
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 
 from sensorpane.llm.embedding_groups import link_vectors
 from sensorpane.llm.revisits import resolve_revisits
@@ -98,6 +99,50 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert json.loads(lines[("bad", 0)])["errors"] == ["$.a: missing", "$.b: unknown"]
 
 
+def test_random_call_graphs_keep_their_order_and_lose_nothing(spark):
+    """Invented calls that use each other at random, some in circles, unanswered, repeated or without identifier."""
+    rng, rows, want = random.Random(6), [], {}
+    for conv in range(25):
+        ids = [f"c{k}" for k in range(rng.randrange(1, 9))]
+        turns = rng.sample(range(100), 2 * len(ids))
+        uses = {c: [u for u in ids if u != c and rng.random() < 0.2] + ["unknown"] * (rng.random() < 0.05) for c in ids}
+        placed, answered = set(), {c for c in ids if rng.random() < 0.8}
+        while more := {c for c in ids if c not in placed and set(uses[c]) <= placed}:
+            placed |= more
+        for k, c in enumerate(ids):
+            rows.append((conv, turns[2 * k], "assistant", None, c, "f", f'{{"x": {k}}}', uses[c]))
+            want[conv, c, 0] = ["no order" if c not in placed else "ok" if c in answered else "no result"]
+            if c in answered:
+                rows.append((conv, turns[2 * k + 1], "tool", "done", c, None, None, None))
+                want[conv, c, 1] = ["ok" if c in placed else "no order"]
+        rows += [(conv, 200, "assistant", None, None, "f", '{"x": 7}', None), rows[-1]]
+        want.setdefault((conv, rows[-1][4], int(rows[-1][5] is None)), []).append("repeated")
+        want[conv, None, 0] = ["no identifier"]
+        want[conv, "uses"] = {c: uses[c] for c in placed}
+    schema = "conv_id long, turn long, role string, text string, call_id string, name string, arguments string, uses array<string>"
+    found = format_tool_chats(spark.createDataFrame(rows, schema), {"f": {"properties": {"x": {"type": "integer"}}}}).collect()
+    assert len(found) == len(rows)
+    status, order = {}, {}
+    for place, r in enumerate(sorted(found, key=lambda r: (r.conv_id, r.place, r.depth, r.call_id or "", r.part))):
+        status.setdefault((r.conv_id, r.call_id, r.part), []).append(r.status)
+        if r.status != "repeated":
+            order[r.conv_id, r.call_id, r.part] = place
+        if r.part == 0:
+            assert json.loads(r.line)["name"] == "f" and "x" in json.loads(r.line)["arguments"]
+    assert {k: sorted(v) for k, v in status.items()} == {k: sorted(v) for k, v in want.items() if len(k) == 3}
+    for conv in range(25):
+        for c, used in want[conv, "uses"].items():
+            assert order.get((conv, c, 1), 10**9) > order[conv, c, 0]
+            assert all(order[conv, c, 0] > order.get((conv, u, 1), order[conv, u, 0]) for u in used)
+
+
+def test_schemas_with_unchecked_keywords_are_refused(spark):
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string, call_id string, name string, arguments string, uses array<string>")
+    assert format_tool_chats(none, {"f": {"title": "F", "items": {"type": "string"}}}).count() == 0
+    with pytest.raises(ValueError, match=r"f \$\.a: minimum"):
+        format_tool_chats(none, {"f": {"properties": {"a": {"minimum": 1}}}})
+
+
 def test_schema_violations():
     schema = {"type": "array", "items": {"type": "number", "enum": [1, 2.5]}}
     assert violations([1, 2.5], schema) == []
