@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorpane.functions.time import MICROS_PER_MINUTE, floor_micros, micros, seconds_between
 from sensorpane.operators.lateness import PARTITION_KEYS, flag_late
+from sensorpane.operators.sliced import SlicedTable, latest
 from sensorpane.operators.window_stats import (
     DEFAULT_SIZES,
     RESULT_COLUMNS,
@@ -53,12 +54,21 @@ def late_window_corrections(
     """Windows whose published statistics lack late readings, with their
     complete statistics beside the published ones.
 
-    With ``table_dir`` the whole corrected statistics table is written there.
+    Without ``table_dir`` the published statistics are those of the batch job.  With
+    it, they are the table kept there, which the first run fills with them.  Its
+    wrong windows are replaced, in the hours that hold them, so that a second run
+    finds nothing to change.  ``published_statistics`` reads it.
     """
     raw = read_raw(spark, data_dir)
     flagged = flag_late(assign_windows(parsed_records(raw), sizes), raw.select(*PARTITION_KEYS, "offset", "timestamp"), sizes)
     complete = window_stats(flagged)
     published = window_stats(flagged.where(~F.col("late")), times=table_dir is not None)
+    if table_dir:
+        table, start = statistics_table(table_dir), F.unix_micros("window_start")
+        if table.newest(spark) < 0:
+            table.update(written(published, "published"), 0, start, WINDOW_KEYS)
+        known = table.read(spark, table.live(spark), published.schema)
+        published = published.limit(0) if known is None else known
     before = published.select(*WINDOW_KEYS, *[F.col(c).alias(f"published_{c}") for c in PUBLISHED])
     joined = complete.join(before, WINDOW_KEYS, "left").fillna(0, [f"published_{c}" for c in PUBLISHED[:1]])
     changed = joined.where(F.col("count") > F.col("published_count")).select(
@@ -68,11 +78,23 @@ def late_window_corrections(
         *[c for c in RESULT_COLUMNS if c not in WINDOW_KEYS],
     )
     if table_dir:
-        kept = published.join(changed, WINDOW_KEYS, "left_anti")
-        kept.unionByName(changed.select(*RESULT_COLUMNS)).write.mode("overwrite").parquet(table_dir)
+        changed = written(changed, "corrections")
+        if not changed.isEmpty():
+            table.update(changed.select(*RESULT_COLUMNS), table.newest(spark) + 1, start, WINDOW_KEYS)
     return changed
 
 
+def statistics_table(table_dir: str) -> SlicedTable:
+    """A table of window statistics that corrections keep up to date."""
+    return SlicedTable(f"{table_dir}/statistics", latest(WINDOW_KEYS))
+
+
+def published_statistics(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The corrected statistics of every window; None before the first correction run."""
+    table = statistics_table(table_dir)
+    return table.read(spark, table.live(spark))
+
+
 def partition_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each topic partition's clock trails the most advanced one,
     minute by minute, from the times at which records were received."""

@@ -32,8 +32,10 @@ def test_late_window_corrections(spark, sf_small, scratch_dir):
     complete = to_pandas(windows.window_stats_all_records(spark, sf_small)).set_index(KEY)
     published = to_pandas(windows.window_stats_batch(spark, sf_small)).set_index(KEY)["count"].reindex(complete.index).fillna(0)
     assert set(changed.index) == set(complete.index[complete["count"] > published]) and len(changed)
-    table = to_pandas(spark.read.parquet(f"{scratch_dir}/corrected")).set_index(KEY)
+    table = to_pandas(alerts.published_statistics(spark, f"{scratch_dir}/corrected")).set_index(KEY)
     filled = complete[complete["count"] > 0]
+    assert table.index.is_unique and (table["count"].reindex(filled.index) == filled["count"]).all()
+    assert alerts.late_window_corrections(spark, sf_small, table_dir=f"{scratch_dir}/corrected").count() == 0
     assert np.allclose(table["sumTemperature"].reindex(filled.index), filled["sumTemperature"], equal_nan=True)
 
 
