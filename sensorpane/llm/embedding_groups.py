@@ -62,13 +62,19 @@ def _units(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     return table
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray, rows: int = 2048) -> np.ndarray:
+    """Each point's nearest centroid, for a bounded number of points at a time."""
+    parts = [points[low : low + rows] for low in range(0, len(points), rows)]
+    return np.concatenate([np.argmin((centres**2).sum(1) - 2 * part @ centres.T, 1) for part in parts])
+
+
 def _codebook(points: np.ndarray, size: int, steps: int = 12) -> np.ndarray:
     """Centroids by Lloyd's algorithm, started from spread sample points."""
     rng = np.random.default_rng(7)
     centres = np.unique(points, axis=0)
     centres = centres[rng.permutation(len(centres))[:size]]
     for _ in range(steps):
-        nearest = np.argmin((centres**2).sum(1) - 2 * points @ centres.T, 1)
+        nearest = _nearest(points, centres)
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, points)
         counts = np.bincount(nearest, minlength=len(centres))[:, None]
@@ -76,28 +82,55 @@ def _codebook(points: np.ndarray, size: int, steps: int = 12) -> np.ndarray:
     return np.unique(centres, axis=0)
 
 
-def _bounds(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _apart(centres: np.ndarray) -> np.ndarray:
+    """Distances between centroids; 1 from each to itself."""
+    table = np.stack([np.linalg.norm(centres - centre, axis=1) for centre in centres])
+    return np.where(table > 0, table, 1)
+
+
+def _bounds(points: np.ndarray, centres: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centroid, and the squared distance that it has at
     least to any point whose nearest centroid is another one: the way to the
     plane halfway between the two centroids."""
     far = (points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1)
     nearest = far.argmin(1)
-    apart = np.linalg.norm(centres[nearest][:, None] - centres, axis=2)
-    way = (far - far[np.arange(len(points)), nearest][:, None]) / (2 * np.where(apart > 0, apart, 1))
+    way = (far - far[np.arange(len(points)), nearest][:, None]) / (2 * apart[nearest])
     return nearest, np.maximum(way, 0) ** 2
 
 
-def search_limit(units: np.ndarray, books: list[np.ndarray], threshold: float, recall: float) -> float:
-    """How far to search so that this share of vectors at just the threshold,
-    in random directions from the given ones, lie in visited cells."""
-    aside = np.random.default_rng(5).normal(size=units.shape)
-    aside -= (aside * units).sum(1)[:, None] * units
-    aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-300)[:, None]
-    near, half = threshold * units + (1 - threshold**2) ** 0.5 * aside, books[0].shape[1]
-    rows, way = np.arange(len(units)), np.zeros(len(units))
-    for part, centres in zip((slice(half), slice(half, None)), books):
-        way += _bounds(units[:, part], centres)[1][rows, _bounds(near[:, part], centres)[0]]
-    return float(np.quantile(way, recall, method="higher")) + 1e-12
+def _directions(units: np.ndarray, rows: int = 256) -> Iterator[np.ndarray]:
+    """Ways in which a near duplicate may differ from each vector: at random, as
+    another sampled vector does, and as its nearest sampled neighbour does."""
+    rng = np.random.default_rng(5)
+    yield rng.normal(size=units.shape)
+    if len(units) > 1:
+        yield np.roll(units, 1, axis=0) - units
+        near = np.empty(len(units), np.int64)
+        for low in range(0, len(units), rows):
+            cosines = units[low : low + rows] @ units.T
+            cosines[cosines > 1 - 1e-9] = -2  # itself and copies
+            near[low : low + rows] = cosines.argmax(1)
+        yield units[near] - units
+
+
+def search_limit(units: np.ndarray, books: list[np.ndarray], threshold: float, recall: float, rows: int = 2048) -> float:
+    """How far to search so that this share of vectors at just the threshold lie in
+    visited cells, in whichever of the ``_directions`` they differ."""
+    half, tables, limit = books[0].shape[1], [_apart(centres) for centres in books], 0.0
+    for aside in _directions(units):
+        aside -= (aside * units).sum(1)[:, None] * units
+        length = np.linalg.norm(aside, axis=1)
+        differ = length > 1e-9
+        aside, at = aside[differ] / length[differ][:, None], units[differ]
+        near, way = threshold * at + (1 - threshold**2) ** 0.5 * aside, np.zeros(len(at))
+        for part, centres, apart in zip((slice(half), slice(half, None)), books, tables):
+            other = _nearest(near[:, part], centres) if len(near) else near
+            for low in range(0, len(at), rows):
+                far = _bounds(at[low : low + rows, part], centres, apart)[1]
+                way[low : low + rows] += far[np.arange(len(far)), other[low : low + rows]]
+        if len(way):
+            limit = max(limit, float(np.quantile(way, recall, method="higher")))
+    return limit + 1e-12
 
 
 def nearest_cells(first: np.ndarray, second: np.ndarray, limit: float) -> Iterator[tuple[int, int]]:
@@ -117,12 +150,12 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, limit: float) -> Iterat
 
 def _placed(batches: Iterator[pa.RecordBatch], books: list[np.ndarray], limit: float) -> Iterator[pa.RecordBatch]:
     """Add each vector's own cell and the cells that it visits."""
-    half = books[0].shape[1]
+    half, tables = books[0].shape[1], [_apart(centres) for centres in books]
     for batch in batches:
         for low in range(0, len(batch), 512):
             part = batch.slice(low, 512)
             units = _units(part.column("vector"), half + books[1].shape[1])
-            (one, to_one), (two, to_two) = (_bounds(x, c) for x, c in zip((units[:, :half], units[:, half:]), books))
+            (one, to_one), (two, to_two) = (_bounds(*x) for x in zip((units[:, :half], units[:, half:]), books, tables))
             size = len(books[1])
             visits = [[i * size + j for i, j in nearest_cells(a, b, limit)] for a, b in zip(to_one, to_two)]
             columns = [part.column(k) for k in ("vec_id", "label", "copies", "vector")]
@@ -130,9 +163,22 @@ def _placed(batches: Iterator[pa.RecordBatch], books: list[np.ndarray], limit: f
             yield pa.RecordBatch.from_arrays(columns, ["vec_id", "label", "copies", "vector", "home", "visits"])
 
 
+def _unseen(homes: np.ndarray, visits: pa.ListArray) -> np.ndarray:
+    """Table of visiting against stored vectors: whether the stored one does not
+    visit the other's cell in turn."""
+    cells, place = np.unique(homes, return_inverse=True)
+    lengths, flat = np.diff(visits.offsets.to_numpy()), visits.flatten().to_numpy()
+    at = np.minimum(np.searchsorted(cells, flat), len(cells) - 1)
+    known = cells[at] == flat
+    seen = np.zeros((len(visits), len(cells)), bool)
+    seen[np.repeat(np.arange(len(visits)), lengths)[known], at[known]] = True
+    return ~seen[:, place].T
+
+
 def _links(threshold: float):
     def compare(block: pa.Table) -> pa.Table:
-        """Links of the visiting vectors of a block to those stored in it."""
+        """Links of the visiting vectors of a block to those stored in it.  A stored
+        vector counts the links that it does not find by its own visits."""
         stored = block.column("stored").to_numpy()
         out = {"vec_id": [], "links": [], "hub": []}
         if stored.any() and not stored.all():
@@ -141,9 +187,11 @@ def _links(threshold: float):
             close = units[~stored] @ units[stored].T >= threshold
             close &= ids[~stored][:, None] != ids[stored]
             low = hubs(close, ids[~stored], ids[stored])
+            visits = block.column("visits").combine_chunks().filter(pa.array(stored))
+            missed = close & _unseen(block.column("home").to_numpy()[~stored], visits)
             for linked, who, count, hub in (
                 (close.any(1), ids[~stored], close @ copies[stored], low[0]),
-                (close.any(0), ids[stored], np.zeros(stored.sum(), np.int64), low[1]),
+                (close.any(0), ids[stored], copies[~stored] @ missed, low[1]),
             ):
                 for name, values in zip(out, (who, count, hub)):
                     out[name].append(values[linked])
@@ -188,15 +236,16 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, recall: float = 0.
         ).write.parquet(f"{folder}/placed")
         placed = spark.read.parquet(f"{folder}/placed")
 
-        length = F.octet_length("vector").alias("length")
-        stored = placed.select("label", length, F.col("home").alias("cell"), F.lit(True).alias("stored"), "vec_id", "copies", "vector")
-        visiting = placed.select("label", length, F.explode("visits").alias("cell"), F.lit(False).alias("stored"), "vec_id", "copies", "vector")
+        length, about = F.octet_length("vector").alias("length"), ["vec_id", "copies", "vector", "home"]
+        none = F.array().cast("array<long>").alias("visits")
+        stored = placed.select("label", length, F.col("home").alias("cell"), F.lit(True).alias("stored"), *about, "visits")
+        visiting = placed.select("label", length, F.explode("visits").alias("cell"), F.lit(False).alias("stored"), *about, none)
         cell = ["label", "length", "cell"]
         blocks = lambda rows, name: rows.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias(name))
-        sizes = blocks(stored.drop("vector"), "stored_blocks").join(blocks(visiting.drop("vector"), "visiting_blocks"), cell)
+        sizes = blocks(stored, "stored_blocks").join(blocks(visiting, "visiting_blocks"), cell)
         own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).alias(n[:-1])
         each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias(n[:-1])
-        rows = ["stored", "vec_id", "copies", "vector"]
+        rows = ["stored", *about, "visits"]
         links = (
             stored.join(sizes, cell).select(*cell, own("stored_blocks"), each("visiting_blocks"), *rows)
             .union(visiting.join(sizes, cell).select(*cell, each("stored_blocks"), own("visiting_blocks"), *rows))

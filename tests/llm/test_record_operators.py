@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from sensorpane.llm import embedding_groups
 from sensorpane.llm.embedding_groups import link_vectors
 from sensorpane.llm.revisits import resolve_revisits
 from sensorpane.llm.tool_chats import format_tool_chats, violations
@@ -34,6 +35,25 @@ def test_vectors_match_brute_force(spark):
     assert all(by_id[k].n_links == 0 and by_id[k].kept for k in (*range(1000, 1000 + len(odd)), 2000))
 
 
+def test_links_of_correlated_vectors_are_found_and_counted_on_both_sides(spark, monkeypatch):
+    """Pairs just above the threshold, which differ as the vectors themselves do."""
+    monkeypatch.setattr(embedding_groups, "VECTORS_PER_CELL", 8)
+    rng, scale = np.random.default_rng(3), np.arange(1, 97) ** -0.7
+    base = rng.normal(size=(1500, 96)) * scale
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    aside = rng.normal(size=base.shape) * scale
+    aside -= (aside * base).sum(1)[:, None] * base
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    vectors = np.concatenate([base, 0.981 * base + (1 - 0.981**2) ** 0.5 * aside])
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(vectors)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    links = {r.vec_id: r.n_links for r in found}
+    wanted = (vectors @ vectors.T >= 0.98 * np.linalg.norm(vectors, axis=1)[:, None] * np.linalg.norm(vectors, axis=1)).sum(1) - 1
+    assert sum(links.values()) >= 0.99 * wanted.sum() and all(links[k] <= n for k, n in enumerate(wanted))
+    alone = [k for k in range(1500) if wanted[k] == wanted[k + 1500] == 1]
+    assert len(alone) > 1000 and all(links[k] == links[k + 1500] for k in alone)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     """Invented captures of two addresses; one has most of them."""
     rng, start, rows = random.Random(4), datetime(2024, 1, 1), []
