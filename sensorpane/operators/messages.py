@@ -62,16 +62,23 @@ def audit_lines(records: DataFrame) -> DataFrame:
     return records.select("topic", "partition", "offset", line.alias("line"))
 
 
-def write_messages(messages: DataFrame, output_dir: str | None = None, kafka_options: dict | None = None) -> None:
+def write_messages(
+    messages: DataFrame, output_dir: str | None = None, kafka_options: dict | None = None, append: bool = False
+) -> None:
     """Publish messages to one destination per topic.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the rows go
     to the topics named in the ``topic`` column through Spark's Kafka sink;
-    otherwise to ``{output_dir}/topic=<topic>`` Parquet folders.
+    otherwise to ``{output_dir}/topic=<topic>`` Parquet folders, which they replace
+    unless ``append`` is set.  A column ``message_id`` becomes a header in a live topic.
     """
     if kafka_options:
-        messages.select("topic", "key", "value").write.format("kafka").options(**kafka_options).save()
+        columns = ["topic", "key", "value"]
+        if "message_id" in messages.columns:
+            name = F.lit("message_id").alias("key")
+            columns.append(F.array(F.struct(name, F.encode("message_id", "UTF-8").alias("value"))).alias("headers"))
+        messages.select(*columns).write.format("kafka").options(**kafka_options).save()
     elif output_dir:
-        messages.write.mode("overwrite").partitionBy("topic").parquet(output_dir)
+        messages.write.mode("append" if append else "overwrite").partitionBy("topic").parquet(output_dir)
     else:
         raise ValueError("give output_dir or kafka_options")

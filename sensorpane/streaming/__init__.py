@@ -20,17 +20,26 @@ from sensorpane.streaming.jobs import (
     window_stats_resume,
     window_stats_stream,
 )
-from sensorpane.streaming.service import start_publication, topic_publication_service
+from sensorpane.streaming.service import (
+    crash_safe_publication,
+    live_publication_totals,
+    running_totals,
+    start_publication,
+    topic_publication_service,
+)
 
 __all__ = [
     "avg_messages_stream",
+    "crash_safe_publication",
     "device_last_reading",
     "invalid_payload_stream",
     "landing_ingest_stream",
     "late_dead_letters",
+    "live_publication_totals",
     "raw_audit_stream",
     "record_count_stream",
     "current_state",
+    "running_totals",
     "start_dead_letters",
     "start_device_state",
     "start_landing_ingest",

@@ -11,19 +11,27 @@ where it stopped.  Spark's Kafka connector must be on the class path.
 from __future__ import annotations
 
 import argparse
+import logging
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorpane.operators.messages import stats_json, trace_lines, write_messages
-from sensorpane.operators.window_stats import WINDOW_KEYS
+from sensorpane.operators.messages import stats_json
+from sensorpane.operators.window_stats import STAT_COLUMNS, WINDOW_KEYS
 from sensorpane.sources.records import INCREMENT_TABLE, RAW_TABLE, ROUTE_SCHEMA, read_routes, read_table, route_sizes
-from sensorpane.storage import run_folder
+from sensorpane.storage import path_exists, run_folder
 from sensorpane.streaming.jobs import start_window_stats
+from sensorpane.streaming.ledger import Send, ledger, publish_once, send_messages
 from sensorpane.streaming.sources import file_record_stream, kafka_options, kafka_record_stream
 
 MESSAGE_SCHEMA = "topic string, key string, window_minutes int, window_start timestamp, value string"
+TOTALS = ["records", "late", "invalid", "counted", "windows", "messages"]
+REPORT_SCHEMA = "avg_topic string, window_minutes int, " + ", ".join(f"{name} long" for name in TOTALS)
+STATS_SCHEMA = ", ".join(f"{c} {dict(count='long', startTime='string', endTime='string').get(c, 'double')}" for c in STAT_COLUMNS)
+
+log = logging.getLogger(__name__)
 
 
 def routed_messages(revised: DataFrame, routes: DataFrame) -> DataFrame:
@@ -35,18 +43,64 @@ def routed_messages(revised: DataFrame, routes: DataFrame) -> DataFrame:
     counts = F.struct(counts_topic, F.col("records").cast("string").alias("value"))
     both = revised.join(F.broadcast(routes), "window_minutes").select(*WINDOW_KEYS, "records", F.explode(F.array(stats, counts)).alias("m"))
     value = F.when(F.col("records") > 0, F.col("m.value")).alias("value")
-    return both.where("m.topic IS NOT NULL").select("m.topic", "key", "window_minutes", "window_start", value)
+    revision = F.col("records").alias("revision")
+    return both.where("m.topic IS NOT NULL").select("m.topic", "key", "window_minutes", "window_start", revision, value)
+
+
+def totals_report(routes: DataFrame, folder: str):
+    """Writer of the running totals of a publication, called after each micro-batch.
+
+    Totals are counted from the stored window rows before and after it, so that a
+    repeated micro-batch or task counts nothing twice.
+    """
+
+    def report(before: DataFrame, revised: DataFrame, new_records: int, batch_id: int) -> None:
+        spark = revised.sparkSession
+        sums = [F.sum("records").alias("admitted"), F.sum("count").alias("counted"), F.count("*").alias("windows")]
+        was = before.groupBy("window_minutes").agg(*[-total for total in sums], F.lit(0).cast("long"))
+        now = revised.groupBy("window_minutes").agg(*sums, F.count_if(F.col("records") > 0).alias("messages"))
+        change = now.union(was).groupBy("window_minutes").agg(*[F.sum(c).alias(c) for c in now.columns[1:]])
+        change = routes.select("avg_topic", "window_minutes").join(change, "window_minutes", "left").fillna(0)
+        invalid = F.col("admitted") - F.col("counted")
+        change = change.withColumns({"records": F.lit(new_records), "late": new_records - F.col("admitted"), "invalid": invalid})
+        total = change.select("avg_topic", "window_minutes", *TOTALS).union(_report(spark, folder, routes, batch_id - 1))
+        total = total.groupBy("avg_topic", "window_minutes").agg(*[F.sum(c).alias(c) for c in TOTALS])
+        total.coalesce(1).write.mode("overwrite").parquet(f"{folder}/totals/batch_id={batch_id}")
+        for row in _report(spark, folder, routes, batch_id).collect():  # one row for each window size
+            log.info("published so far: %s", row.asDict())
+
+    return report
+
+
+def _report(spark: SparkSession, folder: str, routes: DataFrame, batch_id: int) -> DataFrame:
+    if batch_id < 0:
+        return routes.select("avg_topic", "window_minutes", *[F.lit(0).cast("long").alias(c) for c in TOTALS])
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{folder}/totals/batch_id={batch_id}")
+
+
+def running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """All reports of a publication, by ``batch_id``: for each window size the records
+    read since the start, how many of them were late, unusable or counted, and the
+    windows and statistics messages published."""
+    return spark.read.schema(f"{REPORT_SCHEMA}, batch_id long").parquet(f"{folder}/totals")
 
 
 def start_publication(
-    records: DataFrame, routes: DataFrame, folder: str, once: bool = False, kafka: dict | None = None
+    records: DataFrame,
+    routes: DataFrame,
+    folder: str,
+    once: bool = False,
+    kafka: dict | None = None,
+    send: Send = send_messages,
 ) -> StreamingQuery:
     """Publish the statistics and counts of each changed window.
 
     Messages go to the topics of ``kafka`` (connection options) or, without it,
-    to ``{folder}/messages/batch_id=<id>/topic=<topic>``.  ``{folder}/trace``
-    holds a line for each message with its window.  Totals, partition clocks and
-    progress are kept below ``folder`` too.
+    to ``{folder}/messages/batch_id=<id>/topic=<topic>``, each once, even if the job
+    dies while it sends them.  ``{folder}/trace`` holds a line for each message with
+    its window.  After each micro-batch the totals since the start are logged and
+    written to ``{folder}/totals``.  Window totals, partition clocks and progress are
+    kept below ``folder`` too.
     """
     # one row for each window size
     routes = route_sizes(routes)
@@ -55,15 +109,11 @@ def start_publication(
         raise ValueError("no window size is enabled")
 
     def publish(revised: DataFrame, batch_id: int) -> None:
-        messages = routed_messages(revised, routes).persist()
-        write_messages(
-            messages.where("value IS NOT NULL").select("topic", "key", "value"), f"{folder}/messages/batch_id={batch_id}", kafka
-        )
-        trace_lines(messages, "topic", "value").write.mode("overwrite").parquet(f"{folder}/trace/batch_id={batch_id}")
-        messages.unpersist()
+        publish_once(routed_messages(revised, routes), batch_id, folder, kafka, send)
 
     return start_window_stats(
-        records, f"{folder}/sink", f"{folder}/checkpoint", sizes, "publication", once, publish, f"{folder}/history"
+        records, f"{folder}/sink", f"{folder}/checkpoint", sizes, "publication", once, publish, f"{folder}/history",
+        totals_report(routes, folder),
     )
 
 
@@ -87,6 +137,52 @@ def topic_publication_service(spark: SparkSession, data_dir: str, folder: str |
     return last_messages(spark, base)
 
 
+def live_publication_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the raw landing's statistics and return the last of the running
+    reports: what was read, lost, counted and published for each window size."""
+    base, routes = folder or run_folder(spark, "live_publication_totals"), route_sizes(read_routes(spark, data_dir))
+    if routes.isEmpty():
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    start_publication(file_record_stream(spark, data_dir, RAW_TABLE), routes, base, once=True)
+    newest = running_totals(spark, base).agg(F.max("batch_id")).first()[0] if path_exists(spark, f"{base}/totals") else -1
+    return _report(spark, base, routes, newest)
+
+
+class BrokenOff(RuntimeError):
+    """Raised on purpose while messages are sent."""
+
+
+def _send_half(messages: DataFrame, destination: str, kafka: dict | None) -> None:
+    send_messages(messages.where("pmod(xxhash64(message_id), 2) = 0"), destination, kafka)
+    raise BrokenOff("half of the messages are sent")
+
+
+def crash_safe_publication(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rehearse a crash of the publishing service over the raw landing.
+
+    The first run dies after sending half of its messages, before it records any
+    progress; the second goes on from the stored state.  Returns the newest
+    statistics message of each window, with its ``revision`` (admitted records of
+    the window when it was formed) and how many ``copies`` of it the topic holds.
+    """
+    base, routes = folder or run_folder(spark, "crash_safe_publication"), route_sizes(read_routes(spark, data_dir))
+    routes = routes.withColumn("counts_enabled", F.lit(False))
+    window = ["topic", "key", "window_minutes", "window_start"]
+    if not routes.isEmpty():
+        for send in (_send_half, send_messages):
+            try:
+                start_publication(file_record_stream(spark, data_dir, RAW_TABLE), routes, base, once=True, send=send)
+            except StreamingQueryException as stopped:
+                if BrokenOff.__name__ not in str(stopped):
+                    raise
+    if not path_exists(spark, f"{base}/messages"):
+        return spark.createDataFrame([], f"{MESSAGE_SCHEMA.removesuffix(', value string')}, revision long, copies long, {STATS_SCHEMA}")
+    sent = spark.read.schema("message_id string").parquet(f"{base}/messages").groupBy("message_id").agg(F.count("*").alias("copies"))
+    newest = ledger(spark, base).groupBy(*window).agg(F.max_by(F.struct("revision", "message_id", "value"), "batch_id").alias("m"))
+    found = newest.where("m.value IS NOT NULL").select(*window, "m.*").join(sent, "message_id", "left").fillna(0, ["copies"])
+    return found.select(*window, "revision", "copies", F.from_json("value", STATS_SCHEMA).alias("s")).select(*window, "revision", "copies", "s.*")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sensorpane.streaming", description=__doc__.split("\n\n")[0])
     parser.add_argument("--brokers", required=True, help="broker addresses, host:port, separated by commas")
