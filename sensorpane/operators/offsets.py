@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorpane.operators.planning import broadcast_if_small
-from sensorpane.storage import materialize
+from sensorpane.storage import materialize, written
 
 PARTITION_KEYS = ["topic", "partition"]
 
@@ -57,6 +57,46 @@ def resets(commits: DataFrame) -> DataFrame:
     )
 
 
+def reset_causes(commits: DataFrame, block_commits: int = 1024) -> DataFrame:
+    """``resets`` with what caused each and when the group had caught up.
+
+    A reset is a failover if the partition's leader epoch rose since the group's
+    commit before it, and a rewind otherwise; unknown without an earlier epoch.
+    ``recovered_at`` is the time of the first later commit at or above the position
+    that was lost.  It is looked for in the reset's own block of commits and in the
+    first later block that reaches the position, not among all later commits.
+    """
+    group = ["group_id", *PARTITION_KEYS]
+    order = Window.partitionBy(*group).orderBy("commit_time", "committed_offset")
+    rows = commits.select(*group, "commit_time", "committed_offset").distinct().select(
+        "*",
+        F.row_number().over(order).alias("n"),
+        F.lag("committed_offset").over(order).alias("previous_offset"),
+        F.lag("commit_time").over(order).alias("previous_time"),
+    )
+    rows = written(rows.withColumn("block", F.expr(f"n div {int(block_commits)}")), "numbered_commits")
+    lost = rows.where("committed_offset < previous_offset")
+
+    began = commits.where("leader_epoch IS NOT NULL").groupBy(*PARTITION_KEYS, "leader_epoch").agg(F.min("commit_time").alias("began"))
+    epoch_at = lambda time: F.max(F.when(F.col("began") <= F.col(time), F.col("leader_epoch")))
+    epochs = lost.join(began, PARTITION_KEYS).groupBy(*group, "n").agg(
+        epoch_at("previous_time").alias("previous_epoch"), epoch_at("commit_time").alias("epoch")
+    )
+
+    highs = rows.groupBy(*group, "block").agg(F.max("committed_offset").alias("high")).withColumnRenamed("block", "later")
+    reached = lost.join(highs, group).where("later > block AND high >= previous_offset").groupBy(*group, "n").agg(F.min("later").alias("later"))
+    sought = lost.join(reached, [*group, "n"], "left").select(
+        *group, F.col("n").alias("reset"), F.col("previous_offset").alias("goal"), F.explode(F.array("block", "later")).alias("block")
+    )
+    caught_up = rows.join(sought, [*group, "block"]).where("n > reset AND committed_offset >= goal")
+    caught_up = caught_up.groupBy(*group, F.col("reset").alias("n")).agg(F.min_by("commit_time", "n").alias("recovered_at"))
+
+    cause = F.when(F.col("previous_epoch").isNull(), "unknown").when(F.col("epoch") > F.col("previous_epoch"), "failover").otherwise("rewind")
+    return lost.join(epochs, [*group, "n"], "left").join(caught_up, [*group, "n"], "left").select(
+        *group, "commit_time", "previous_offset", "committed_offset", "previous_epoch", "epoch", cause.alias("cause"), "recovered_at"
+    )
+
+
 def processed_ranges(commits: DataFrame, held: DataFrame) -> DataFrame:
     """Offset ranges of each group and when the group first committed past them.
 

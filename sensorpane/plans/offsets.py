@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorpane.functions.keys import device_key
 from sensorpane.functions.time import MICROS_PER_SECOND, micros, window_start
 from sensorpane.operators.lateness import offset_block
 from sensorpane.operators.offsets import (
@@ -14,10 +15,21 @@ from sensorpane.operators.offsets import (
     at_or_after_position,
     positions,
     processed_ranges,
+    reset_causes,
     resets,
     small_side,
 )
-from sensorpane.sources.records import RECORD_COLUMNS, read_commits, read_increment, read_raw, unique_records
+from sensorpane.operators.window_stats import assign_windows
+from sensorpane.sources.records import (
+    RECORD_COLUMNS,
+    read_commits,
+    read_failover_commits,
+    read_increment,
+    read_raw,
+    read_routes,
+    route_sizes,
+    unique_records,
+)
 
 STATS_GROUP = "window-stats"
 AUDIT_GROUP = "raw-logger"
@@ -77,6 +89,44 @@ def offset_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     return resets(read_commits(spark, data_dir))
 
 
+def offset_reset_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reset as a broker failover or a consumer's rewind, and when the group
+    was back at its earlier position."""
+    return reset_causes(read_failover_commits(spark, data_dir))
+
+
+def cold_restart_offsets(spark: SparkSession, data_dir: str, group: str = STATS_GROUP) -> DataFrame:
+    """Where a job without its state must read each topic partition from, so that
+    every window still open at its committed position is rebuilt in full.
+
+    Windows are open that end after the partition's clock.  Only records as young as
+    that are placed in windows.
+    """
+    raw = read_raw(spark, data_dir).select("key", "topic", "partition", "offset", "timestamp")
+    sizes = [row.window_minutes for row in route_sizes(read_routes(spark, data_dir)).collect()]  # one row for each size
+    pos = small_side(positions(read_commits(spark, data_dir), group).select(*PARTITION_KEYS, F.col("committed_offset").alias("position")))
+    done = raw.join(pos, PARTITION_KEYS).withColumn("processed", F.col("offset") < F.col("position"))
+    clock = F.max(F.when(F.col("processed"), F.col("timestamp"))).alias("clock")
+    clocks = small_side(done.groupBy(*PARTITION_KEYS, "position").agg(clock))
+    if not sizes:
+        return clocks.select(*PARTITION_KEYS, "position", "clock", F.col("position").alias("start_offset"), *_zeros("reread", "open_windows"))
+
+    young = F.col("timestamp") > F.col("clock") - F.expr(f"INTERVAL {max(sizes)} MINUTES")
+    recent = raw.join(clocks, PARTITION_KEYS).where((F.col("offset") < F.col("position")) & young)
+    placed = assign_windows(recent.withColumn("key", device_key("key")), sizes).where("window_end > clock")
+    per_window = placed.groupBy(*PARTITION_KEYS, "key", "window_minutes", "window_start").agg(F.min("offset").alias("first"))
+    starts = small_side(per_window.groupBy(*PARTITION_KEYS).agg(F.min("first").alias("start_offset"), F.count("*").alias("open_windows")))
+    again = raw.select(*PARTITION_KEYS, "offset").join(pos, PARTITION_KEYS).join(starts, PARTITION_KEYS)
+    again = again.where("offset >= start_offset AND offset < position").select(*PARTITION_KEYS, "offset").distinct()
+    found = clocks.join(starts, PARTITION_KEYS, "left").join(again.groupBy(*PARTITION_KEYS).agg(F.count("*").alias("reread")), PARTITION_KEYS, "left")
+    start = F.coalesce("start_offset", "position").alias("start_offset")
+    return found.fillna(0, ["reread", "open_windows"]).select(*PARTITION_KEYS, "position", "clock", start, "reread", "open_windows")
+
+
+def _zeros(*names: str) -> list:
+    return [F.lit(0).cast("long").alias(name) for name in names]
+
+
 def audit_reread_records(spark: SparkSession, data_dir: str, group: str = AUDIT_GROUP) -> DataFrame:
     """Raw records the audit feed logged more than once after its group reset."""
     r = resets(read_commits(spark, data_dir)).where(F.col("group_id") == group)

@@ -2,7 +2,7 @@
 
 Each ``<job>.sql`` file holds one query over the landed tables registered
 as views under their table names (telemetry_raw, telemetry_increment,
-offset_commits, window_routes).  Tests run them and compare with the jobs.
+offset_commits, window_routes, failover_commits).  Tests run them and compare with the jobs.
 """
 
 from __future__ import annotations

@@ -37,6 +37,11 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+# Commits of topics whose leaders change; their partition numbers are landed as long.
+FAILOVER_COMMIT_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.LongType() if f.name == "partition" else f.dataType) for f in COMMIT_SCHEMA.fields]
+)
+
 ROUTE_SCHEMA = T.StructType(
     [
         T.StructField("window_minutes", T.IntegerType()),
@@ -54,6 +59,7 @@ RAW_TABLE = "telemetry_raw"
 INCREMENT_TABLE = "telemetry_increment"
 COMMITS_TABLE = "offset_commits"
 ROUTES_TABLE = "window_routes"
+FAILOVER_COMMITS_TABLE = "failover_commits"
 
 
 class SchemaMismatch(ValueError):
@@ -115,6 +121,10 @@ def read_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, COMMITS_TABLE), COMMIT_SCHEMA, COMMITS_TABLE)
 
 
+def read_failover_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, FAILOVER_COMMITS_TABLE), FAILOVER_COMMIT_SCHEMA, FAILOVER_COMMITS_TABLE)
+
+
 def read_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, ROUTES_TABLE), ROUTE_SCHEMA, ROUTES_TABLE)
 

@@ -8,6 +8,8 @@ import pandas as pd
 
 
 def same_value(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
+    if a is pd.NaT or b is pd.NaT:
+        return a is b
     if a is None or (isinstance(a, float) and math.isnan(a) and not isinstance(b, float)):
         return b is None or (isinstance(b, float) and math.isnan(b))
     if isinstance(a, float) or isinstance(b, float):
