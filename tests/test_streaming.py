@@ -66,6 +66,21 @@ def test_quarantine_audit_and_dead_letters_streams(spark, folder):
     assert_frames_match(dead, late, ID + ["window_minutes"], ["window_start", "clock"])
 
 
+@pytest.fixture(scope="module")
+def part_files(spark, sf_small, scratch_dir):
+    """The landed tables as folders of part files."""
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    for name in ("telemetry_raw", "telemetry_increment", "window_routes"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_last_readings_of_part_files(spark, part_files, sf_small):
+    stream = to_pandas(streaming.device_last_reading(spark, part_files))
+    assert len(stream) > 0
+    assert_frames_match(stream, to_pandas(devices.device_last_reading(spark, sf_small)), ["device"])
+
+
 def test_last_reading_and_landing_streams(spark, folder):
     assert_frames_match(
         to_pandas(streaming.device_last_reading(spark, folder)),
