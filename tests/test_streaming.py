@@ -81,6 +81,13 @@ def test_last_readings_of_part_files(spark, part_files, sf_small):
     assert_frames_match(stream, to_pandas(devices.device_last_reading(spark, sf_small)), ["device"])
 
 
+def test_dead_letters_of_part_files(spark, part_files, sf_small):
+    flags = to_pandas(windows.strict_lateness_flags(spark, sf_small))
+    dead = to_pandas(streaming.late_dead_letters(spark, part_files))
+    assert len(dead) > 0
+    assert_frames_match(dead, flags[flags["late"]], ID + ["window_minutes"], ["window_start", "clock"])
+
+
 def test_last_reading_and_landing_streams(spark, folder):
     assert_frames_match(
         to_pandas(streaming.device_last_reading(spark, folder)),
