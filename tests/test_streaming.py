@@ -88,6 +88,13 @@ def test_dead_letters_of_part_files(spark, part_files, sf_small):
     assert_frames_match(dead, flags[flags["late"]], ID + ["window_minutes"], ["window_start", "clock"])
 
 
+def test_publication_of_part_files(spark, part_files, sf_small):
+    window = ["topic", "key", "window_minutes", "window_start"]
+    published = to_pandas(streaming.topic_publication_service(spark, part_files))
+    assert len(published) > 0
+    assert_frames_match(published, to_pandas(streaming.topic_publication_service(spark, sf_small)), window, window)
+
+
 def test_last_reading_and_landing_streams(spark, folder):
     assert_frames_match(
         to_pandas(streaming.device_last_reading(spark, folder)),
