@@ -17,6 +17,7 @@ def physical_plan(spark, query, folder):
 #: Queries that remove copies of records in a fixed number of tasks.
 FIXED_TASKS = [
     messages.raw_audit_log,
+    messages.count_topic_messages,
 ]
 
 
