@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorpane.plans import messages
+from sensorpane.plans import messages, windows
 
 
 def physical_plan(spark, query, folder):
@@ -18,6 +18,7 @@ def physical_plan(spark, query, folder):
 FIXED_TASKS = [
     messages.raw_audit_log,
     messages.count_topic_messages,
+    windows.window_record_counts,
 ]
 
 
