@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorpane.plans import messages, windows
+from sensorpane.plans import messages, offsets, windows
 
 
 def physical_plan(spark, query, folder):
@@ -19,6 +19,7 @@ FIXED_TASKS = [
     messages.raw_audit_log,
     messages.count_topic_messages,
     windows.window_record_counts,
+    offsets.consumer_processing_delay,
 ]
 
 
