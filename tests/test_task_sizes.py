@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorpane.plans import messages, offsets, windows
+from sensorpane.plans import messages, models, offsets, windows
 
 
 def physical_plan(spark, query, folder):
@@ -20,6 +20,7 @@ FIXED_TASKS = [
     messages.count_topic_messages,
     windows.window_record_counts,
     offsets.consumer_processing_delay,
+    models.heat_index_regression,
 ]
 
 
