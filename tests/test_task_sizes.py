@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorpane.plans import messages, models, offsets, windows
+from sensorpane.plans import messages, models, offsets, readings, windows
 
 
 def physical_plan(spark, query, folder):
@@ -21,6 +21,7 @@ FIXED_TASKS = [
     windows.window_record_counts,
     offsets.consumer_processing_delay,
     models.heat_index_regression,
+    readings.out_of_range_readings,
 ]
 
 
