@@ -22,6 +22,7 @@ FIXED_TASKS = [
     offsets.consumer_processing_delay,
     models.heat_index_regression,
     readings.out_of_range_readings,
+    windows.late_records_by_device,
 ]
 
 
