@@ -29,3 +29,9 @@ FIXED_TASKS = [
 @pytest.mark.parametrize("query", FIXED_TASKS, ids=lambda q: q.__name__)
 def test_tasks_are_not_merged_where_copies_are_removed(spark, sf_small, query):
     assert "REPARTITION_BY_NUM" in physical_plan(spark, query, sf_small)
+
+
+def test_running_statistics_shuffle_window_rows_once(spark, sf_small):
+    plan = physical_plan(spark, windows.running_window_stats_job, sf_small)
+    by_chunk = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+    assert len(by_chunk) == 1
