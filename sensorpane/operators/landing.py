@@ -15,12 +15,12 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorpane.sources.records import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA, check_schema
+from sensorpane.sources.records import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA, check_schema, unique_records
 
 
 def clean_records(records: DataFrame) -> DataFrame:
     """One row per record id, all six columns unchanged."""
-    return check_schema(records, RECORD_SCHEMA, "records").distinct()
+    return unique_records(check_schema(records, RECORD_SCHEMA, "records"), *RECORD_COLUMNS).select(*RECORD_COLUMNS)
 
 
 def in_offsets_of(table: DataFrame, landing: DataFrame) -> DataFrame:
@@ -63,8 +63,11 @@ def merge_conflicts(landing: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def write_table(records: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write records sorted by id inside files, so that offset ranges prune."""
-    records.sortWithinPartitions(*RECORD_ID).write.mode(mode).parquet(path)
+    """Write records sorted by id inside files, so that offset ranges prune.
+
+    Payload texts make up most of the table; zstd halves what they take.
+    """
+    records.sortWithinPartitions(*RECORD_ID).write.mode(mode).option("compression", "zstd").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """How records are dealt out to tasks and files."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from sensorpane.plans import messages, models, offsets, readings, windows
+from sensorpane.plans import landing, messages, models, offsets, readings, windows
+from sensorpane.sources.records import NEAR_OFFSETS
 
 
 def physical_plan(spark, query, folder):
@@ -35,3 +37,14 @@ def test_running_statistics_shuffle_window_rows_once(spark, sf_small):
     plan = physical_plan(spark, windows.running_window_stats_job, sf_small)
     by_chunk = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
     assert len(by_chunk) == 1
+
+
+def files_of_a_stretch(records):
+    """The most files that hold records of one stretch of offsets."""
+    near = F.expr(f"offset div {NEAR_OFFSETS}").alias("near")
+    files = records.select("topic", "partition", near, F.input_file_name().alias("file")).distinct()
+    return files.groupBy("topic", "partition", "near").count().agg(F.max("count")).first()[0]
+
+
+def test_upserted_records_lie_by_offsets(spark, sf_small, scratch_dir):
+    assert files_of_a_stretch(landing.landed_records(spark, sf_small, f"{scratch_dir}/by_offsets")) == 1
