@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sensorpane.plans import landing, messages, models, offsets, readings, windows
+from sensorpane.plans import backfill, landing, messages, models, offsets, readings, windows
 from sensorpane.sources.records import NEAR_OFFSETS
 
 
@@ -48,3 +48,8 @@ def files_of_a_stretch(records):
 
 def test_upserted_records_lie_by_offsets(spark, sf_small, scratch_dir):
     assert files_of_a_stretch(landing.landed_records(spark, sf_small, f"{scratch_dir}/by_offsets")) == 1
+
+
+def test_backfilled_records_lie_by_offsets(spark, sf_small, scratch_dir):
+    backfill.accounted_backfill(spark, sf_small, f"{scratch_dir}/backfill_by_offsets")
+    assert files_of_a_stretch(spark.read.parquet(f"{scratch_dir}/backfill_by_offsets/records")) == 1
