@@ -1,10 +1,13 @@
 """How records are dealt out to tasks and files."""
 
+import re
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from sensorpane.plans import backfill, landing, messages, models, offsets, readings, windows
-from sensorpane.sources.records import NEAR_OFFSETS
+from sensorpane.sources.records import COMMIT_SCHEMA, NEAR_OFFSETS
 
 
 def physical_plan(spark, query, folder):
@@ -33,6 +36,32 @@ def test_tasks_are_not_merged_where_copies_are_removed(spark, sf_small, query):
     assert "REPARTITION_BY_NUM" in physical_plan(spark, query, sf_small)
 
 
+@pytest.fixture
+def landing_folder(spark, tmp_path):
+    """1,000 records of one topic partition and a commit, made up for these tests."""
+    spark.range(1000).selectExpr(
+        "'a' AS key", "'{}' AS value", "'t' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp"
+    ).write.parquet(f"{tmp_path}/telemetry_raw.parquet")
+    spark.createDataFrame([("g", "t", 0, 500, datetime(2025, 6, 1), None, None)], COMMIT_SCHEMA).write.parquet(
+        f"{tmp_path}/offset_commits.parquet"
+    )
+    return str(tmp_path)
+
+
+#: Queries whose tasks hold no more records when there are more of them.
+GROWING_TASKS = [
+    messages.count_topic_messages,
+    windows.late_records_by_device,
+]
+
+
+@pytest.mark.parametrize("query", GROWING_TASKS, ids=lambda q: q.__name__)
+def test_more_records_go_to_more_tasks(spark, landing_folder, monkeypatch, query):
+    monkeypatch.setattr("sensorpane.sources.records.TASK_RECORDS", 50)
+    dealt = re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(spark, query, landing_folder))
+    assert dealt and set(dealt) == {"20"}
+
+
 def test_running_statistics_shuffle_window_rows_once(spark, sf_small):
     plan = physical_plan(spark, windows.running_window_stats_job, sf_small)
     by_chunk = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
