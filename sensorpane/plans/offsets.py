@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sensorpane.functions.keys import device_key
 from sensorpane.functions.time import MICROS_PER_SECOND, micros, window_start
-from sensorpane.operators.lateness import offset_block
 from sensorpane.operators.offsets import (
     PARTITION_KEYS,
     at_or_after_position,
@@ -21,14 +20,17 @@ from sensorpane.operators.offsets import (
 )
 from sensorpane.operators.window_stats import assign_windows
 from sensorpane.sources.records import (
+    NEAR_OFFSETS,
     RECORD_COLUMNS,
+    near_offsets_together,
+    near_stretch,
     read_commits,
     read_failover_commits,
     read_increment,
     read_raw,
     read_routes,
+    record_tasks,
     route_sizes,
-    unique_records,
 )
 
 STATS_GROUP = "window-stats"
@@ -138,27 +140,32 @@ def audit_reread_records(spark: SparkSession, data_dir: str, group: str = AUDIT_
     return hits.groupBy("topic", "partition", "offset").agg((F.count(F.lit(1)) + 1).alias("reads"))
 
 
-def consumer_processing_delay(spark: SparkSession, data_dir: str, block_offsets: int = 1 << 16) -> DataFrame:
+def consumer_processing_delay(spark: SparkSession, data_dir: str, block_offsets: int = NEAR_OFFSETS) -> DataFrame:
     """How long records of each minute waited until a consumer group had
     committed past them.
 
     Commits become offset ranges that were processed at the same time; records
-    find theirs by blocks of offsets.  Record times are whole milliseconds, so
-    a minute holds few different delays: they are counted first, and the
-    percentile is read from the running counts.
+    find theirs by stretches of ``block_offsets`` offsets, in the tasks that removed
+    their copies.  Record times are whole milliseconds, so a minute holds few
+    different delays: they are counted there first, and the percentile is read
+    from the running counts.
     """
-    records = unique_records(read_raw(spark, data_dir), "timestamp")
-    held = records.groupBy(*PARTITION_KEYS).agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    raw = read_raw(spark, data_dir).select(*PARTITION_KEYS, "offset", "timestamp")
+    tasks = record_tasks(raw)
+    records = near_offsets_together(raw, tasks, block_offsets).distinct()
+    held = raw.groupBy(*PARTITION_KEYS).agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     ranges = processed_ranges(read_commits(spark, data_dir), held)
-    blocks = F.sequence(offset_block("from_offset", block_offsets), offset_block("last_offset", block_offsets))
-    waits = records.withColumn("block", offset_block("offset", block_offsets)).join(
-        ranges.withColumn("block", F.explode(blocks)), [*PARTITION_KEYS, "block"]
-    )
+    stretches = F.sequence(near_stretch("from_offset", block_offsets), near_stretch("last_offset", block_offsets))
+    near = [*PARTITION_KEYS, "near"]
+    waits = records.join(ranges.withColumn("near", F.explode(stretches)), near)
     delay = (micros("processed_at") - micros("timestamp")).alias("delay")
     counts = (
         waits.where(F.col("offset").between(F.col("from_offset"), F.col("last_offset")))
-        .groupBy("group_id", window_start("timestamp", 1).alias("window_start"), delay)
+        .groupBy(*near, "group_id", window_start("timestamp", 1).alias("window_start"), delay)
         .agg(F.count("*").alias("n"))
+        .repartition(tasks, "group_id", "window_start")
+        .groupBy("group_id", "window_start", "delay")
+        .agg(F.sum("n").alias("n"))
     )
     minute = Window.partitionBy("group_id", "window_start")
     processed = F.when(F.col("delay").isNotNull(), F.col("n")).otherwise(0)
