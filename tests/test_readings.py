@@ -1,14 +1,16 @@
 """Payload parsing: hand-built edge cases and the whole tables against the model."""
 
 import math
+from datetime import datetime
 
 import pytest
 
 import brute
 from helpers import assert_frames_match, same_value, to_pandas
-from sensorpane.functions.payload import with_readings
+from sensorpane.functions.payload import REQUIRED_FIELDS, with_readings
+from sensorpane.operators.window_stats import parsed_records
 from sensorpane.plans import readings
-from sensorpane.sources.records import read_raw
+from sensorpane.sources.records import RECORD_SCHEMA, read_raw
 
 BASE = '{"temperature":%s,"humidity":50,"heatIndex":21,"timestamp":%s}'
 
@@ -109,3 +111,11 @@ def test_invalid_payloads_match_model(spark, folder_fixture, request):
     expected = raw[raw["reason"].notna()]
     actual = to_pandas(readings.invalid_payloads(spark, folder))
     assert_frames_match(actual, expected, ["topic", "partition", "offset"], ["reason", "value", "key", "timestamp"])
+
+
+def test_rejected_payloads_are_kept_by_the_first_parse(spark):
+    good = "{" + ", ".join(f'"{name}": 1' for name in REQUIRED_FIELDS) + "}"
+    rows = [(" A ", good), (" B ", "{}"), (None, None)]  # made up for this test
+    records = spark.createDataFrame([(k, v, "t", 0, n, datetime(2025, 6, 1)) for n, (k, v) in enumerate(rows)], RECORD_SCHEMA)
+    found = parsed_records(records, unique=True, rejects=True).orderBy("offset")
+    assert [(r.valid, r.raw_key, r.raw_value) for r in found.collect()] == [(True, None, None), (False, " B ", "{}"), (False, None, None)]
