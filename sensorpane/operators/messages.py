@@ -79,6 +79,7 @@ def write_messages(
             columns.append(F.array(F.struct(name, F.encode("message_id", "UTF-8").alias("value"))).alias("headers"))
         messages.select(*columns).write.format("kafka").options(**kafka_options).save()
     elif output_dir:
-        messages.write.mode("append" if append else "overwrite").partitionBy("topic").parquet(output_dir)
+        writer = messages.write.mode("append" if append else "overwrite").partitionBy("topic")
+        writer.option("compression", "zstd").parquet(output_dir)
     else:
         raise ValueError("give output_dir or kafka_options")

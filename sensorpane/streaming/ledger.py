@@ -61,7 +61,8 @@ def publish_once(messages: DataFrame, batch_id: int, folder: str, kafka: dict |
     if not repeated:
         name = F.to_json(F.struct("topic", "key", "window_minutes", F.unix_micros("window_start"), F.lit(batch_id)))
         rows = messages.withColumns({"message_id": F.sha2(name, 256), "planned_at": F.current_timestamp()})
-        trace_lines(rows, "topic", "value", "revision", "message_id", "planned_at").write.mode("overwrite").parquet(path)
+        lines = trace_lines(rows, "topic", "value", "revision", "message_id", "planned_at")
+        lines.write.mode("overwrite").option("compression", "zstd").parquet(path)  # identifiers and texts take most of it
     planned = spark.read.schema(LEDGER_SCHEMA).parquet(path).where("value IS NOT NULL")
     delivered = _delivered(planned, destination, kafka) if repeated else None
     send(planned if delivered is None else planned.join(delivered, "message_id", "left_anti"), destination, kafka)
