@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorpane.plans import backfill, landing, messages, models, offsets, readings, windows
-from sensorpane.sources.records import COMMIT_SCHEMA, NEAR_OFFSETS
+from sensorpane.sources.records import COMMIT_SCHEMA, NEAR_OFFSETS, record_tasks
 
 
 def physical_plan(spark, query, folder):
@@ -65,6 +65,11 @@ def test_more_records_go_to_more_tasks(spark, landing_folder, monkeypatch, query
     assert dealt and set(dealt) == {"20"}
 
 
+def test_tasks_hold_few_records_by_default(spark):
+    records = spark.range(3_000_000)
+    assert records.count() / record_tasks(records) <= 150_000
+
+
 def test_running_statistics_shuffle_window_rows_once(spark, sf_small):
     plan = physical_plan(spark, windows.running_window_stats_job, sf_small)
     by_chunk = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
