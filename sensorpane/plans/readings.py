@@ -116,14 +116,20 @@ def out_of_range_readings(
     humidity_range: tuple[float, float] = (0.0, 100.0),
 ) -> DataFrame:
     """Valid readings whose temperature or humidity is outside its physical
-    range (bounds included as valid) or not finite."""
-    parsed = parsed_records(read_raw(spark, data_dir))
+    range (bounds included as valid) or not finite.
+
+    Readings are checked before copies are removed, so only those out of range
+    reach the de-duplicating shuffle.
+    """
 
     def bad(col: str, lo: float, hi: float):
         c = F.col(col)
         return F.isnan(c) | (c < F.lit(lo)) | (c > F.lit(hi))
 
-    flagged = parsed.where(F.col("valid")).select(
+    bad_temperature = bad("temperature", *temperature_range)
+    bad_humidity = bad("humidity", *humidity_range)
+    wanted = F.col("valid") & (bad_temperature | bad_humidity)
+    return parsed_records(read_raw(spark, data_dir), wanted=wanted).select(
         "topic",
         "partition",
         "offset",
@@ -131,7 +137,6 @@ def out_of_range_readings(
         "timestamp",
         "temperature",
         "humidity",
-        bad("temperature", *temperature_range).alias("bad_temperature"),
-        bad("humidity", *humidity_range).alias("bad_humidity"),
+        bad_temperature.alias("bad_temperature"),
+        bad_humidity.alias("bad_humidity"),
     )
-    return flagged.where(F.col("bad_temperature") | F.col("bad_humidity"))

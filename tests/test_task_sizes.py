@@ -70,6 +70,31 @@ def test_tasks_hold_few_records_by_default(spark):
     assert records.count() / record_tasks(records) <= 150_000
 
 
+def shuffled_rows(spark, query, folder):
+    """How many rows a query with one shuffle and no join puts through it."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        result = query(spark, folder)
+        result.collect()
+        step = result._jdf.queryExecution().executedPlan()
+        while "Exchange" not in step.nodeName():
+            step = step.children().apply(0)
+        return step.metrics().apply("shuffleRecordsWritten").value()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_only_readings_out_of_range_are_shuffled(spark, tmp_path):
+    # Made-up readings: every hundredth is too hot, and each record is landed twice.
+    payload = """format_string('{"temperature":%d,"humidity":50,"heatIndex":20,"timestamp":"x"}', if(id % 100 = 0, 99, 20))"""
+    records = spark.range(1000).selectExpr(
+        "'a' AS key", f"{payload} AS value", "'t' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp"
+    )
+    records.union(records).write.parquet(f"{tmp_path}/telemetry_raw.parquet")
+    assert readings.out_of_range_readings(spark, str(tmp_path)).count() == 10
+    assert shuffled_rows(spark, readings.out_of_range_readings, str(tmp_path)) == 20
+
+
 def test_running_statistics_shuffle_window_rows_once(spark, sf_small):
     plan = physical_plan(spark, windows.running_window_stats_job, sf_small)
     by_chunk = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
